@@ -102,3 +102,29 @@ def multiply_links(parents: DataFrame, keys: Sequence[str], first: DataFrame,
     with_first = with_first.unionByName(unlinked, allowMissingColumns=True)
     # Stage 2: every stage-1 row times its second-side links.
     return salted_join(with_first, second, keys, plan2, "left")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+              rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+              max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Inner join of two many-rows-per-key sides, splitting keys with large products.
+
+    A key with ``m`` left and ``n`` right rows yields ``m * n`` rows; keys whose
+    product exceeds ``rows_per_task`` are salted as in :func:`salted_join`.
+    """
+    keys = list(keys)
+    m = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    n = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    plan = (m.join(n, keys)
+            .select(*keys, F.least(F.col("_m"), F.ceil(F.col("_m") * F.col("_n")
+                                                         / F.lit(rows_per_task)))
+                    .cast("int").alias(SALTS))
+            .where(F.col(SALTS) > 1))
+    hot_rows = plan.limit(max_hot_keys + 1).collect()
+    if len(hot_rows) > max_hot_keys:
+        raise ValueError(
+            f"more than {max_hot_keys} hot keys; raise rows_per_task ({rows_per_task})")
+    if not hot_rows:
+        return left.join(right, keys)
+    hot_df = left.sparkSession.createDataFrame(hot_rows, schema=plan.schema)
+    return salted_join(left, right, keys, hot_df, "inner")

@@ -1,40 +1,10 @@
 import os
 import sys
-import tempfile
 
-import pytest
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, os.path.dirname(HERE))
+sys.path.insert(0, HERE)
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+from sparkfixtures import data_dir, sf001, sf01, spark
 
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-    from tenantflat.session import RECOMMENDED_CONF
-    builder = (SparkSession.builder.master("local[8]").appName("tenantflat-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="tenantflat-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf01():
-    return data_dir("sf0.01")
+__all__ = ["data_dir", "sf001", "sf01", "spark"]

@@ -35,7 +35,7 @@ CASES = [
 @pytest.mark.parametrize("fn,name,json_cols,unordered", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_reference(spark, fn, name, json_cols, unordered, sf):
-    from conftest import data_dir
+    from sparkfixtures import data_dir
     d = data_dir(sf)
     assert_same_rows(fn(spark, d), reference_sql(name), d, json_cols=json_cols,
                      unordered_cols=unordered)

@@ -15,3 +15,16 @@ from compare import assert_same_rows
 def test_load_matches_reference(spark, sf01, name, json_cols):
     df = getattr(loads, name)(spark, sf01)
     assert_same_rows(df, reference_sql(name), sf01, json_cols=json_cols)
+
+
+def test_intervention_fanout_with_every_document_split(spark, sf01):
+    # A budget of a few rows per task marks nearly every document as hot, so
+    # both salted stages run; the rows must not change.
+    import tempfile
+    from tenantflat.operators.contracts import INTERVENTION
+    from tenantflat.plans.loads import run_load
+    from tenantflat.sinks.warehouse import Warehouse
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-salted-"))
+    run_load(spark, sf01, warehouse, "intervention", rows_per_task=4)
+    assert_same_rows(warehouse.read(INTERVENTION), reference_sql("intervention_load"), sf01,
+                     json_cols=("metadata",))

@@ -19,10 +19,10 @@ from tenantflat.operators.contracts import (AGREEMENT, INTERVENTION, PARTNER_ORG
                                             Contract)
 from tenantflat.operators.fanout import DEFAULT_ROWS_PER_TASK, multiply_links
 from tenantflat.operators.lookups import lookup
-from tenantflat.plans.requirements import missing_lookup_tables_frame
+from tenantflat.plans.requirements import REQUIRED_SHARED_TABLES, REQUIRED_TENANT_TABLES
 from tenantflat.session import apply_job_conf, new_run_dir
 from tenantflat.sinks.warehouse import Warehouse
-from tenantflat.sources.catalog import restrict_to_tenants, tenant_list
+from tenantflat.sources.catalog import CatalogSnapshot, restrict_to_tenants
 from tenantflat.sources.tables import (AGENCY_LINKS, AGREEMENTS, CATALOG, INTERVENTIONS,
                                        PARTNER_LINKS, PARTNERS, STAFF, USERS, as_source)
 
@@ -133,11 +133,14 @@ LOADS = {
 }
 
 
-def missing_tables(catalog: DataFrame, driving_table: str) -> list[tuple[str, str]]:
-    """(schema, table) pairs a load would need but the catalog does not list."""
-    rows = (missing_lookup_tables_frame(catalog)
-            .where(F.col("driving_table") == driving_table).collect())
-    return [(r.schema_name, r.missing_table) for r in rows]
+def missing_tables(catalog: CatalogSnapshot, driving_table: str,
+                   tenants: list[str]) -> list[tuple[str, str]]:
+    """(schema, table) pairs the load of ``tenants`` would need but the catalog lacks."""
+    gaps = [(t, need) for t in tenants for need in REQUIRED_TENANT_TABLES[driving_table]
+            if not catalog.holds(t, need)]
+    gaps += [(t, need) for need in REQUIRED_SHARED_TABLES[driving_table]
+             if not catalog.anywhere(need) for t in tenants]
+    return gaps
 
 
 @dataclass
@@ -157,11 +160,11 @@ def run_load(spark: SparkSession, source, warehouse: Warehouse, name: str,
     """
     load = LOADS[name]
     source = as_source(spark, source)
-    discovered = tenant_list(source.table(CATALOG), load.driving_table)
+    catalog = CatalogSnapshot(source.table(CATALOG))
+    discovered = catalog.tenants(load.driving_table)
     if tenants is not None:
         discovered = [t for t in discovered if t in set(tenants)]
-    gaps = [g for g in missing_tables(source.table(CATALOG), load.driving_table)
-            if g[0] in set(discovered) or g[0] == ""]
+    gaps = missing_tables(catalog, load.driving_table, discovered)
     if gaps:
         raise ValueError(f"{name}: missing lookup tables {gaps}")
     with_rows = [r.schema_name for r in

@@ -39,6 +39,33 @@ def tenant_list(catalog: DataFrame, driving_table: str) -> list[str]:
     return sorted(names)
 
 
+class CatalogSnapshot:
+    """The source catalog read once, for planning decisions on the driver.
+
+    The catalog lists the tables of the source database, so its size is
+    bounded by the database's table count (checked against ``max_rows``);
+    tenant lists and missing-table checks are then answered without running
+    a Spark job each.
+    """
+
+    def __init__(self, catalog: DataFrame, max_rows: int = MAX_TENANTS):
+        rows = (catalog.select("table_schema", "table_name").distinct()
+                .limit(max_rows + 1).collect())
+        if len(rows) > max_rows:
+            raise ValueError(f"catalog has more than {max_rows} entries")
+        self.pairs = {(r.table_schema, r.table_name) for r in rows
+                      if r.table_schema is not None and r.table_name is not None}
+
+    def tenants(self, driving_table: str) -> list[str]:
+        return sorted({s for s, t in self.pairs if t == driving_table})
+
+    def holds(self, schema: str, table: str) -> bool:
+        return (schema, table) in self.pairs
+
+    def anywhere(self, table: str) -> bool:
+        return any(t == table for _, t in self.pairs)
+
+
 def restrict_to_tenants(df: DataFrame, tenants: list[str] | DataFrame,
                         column: str = "schema_name") -> DataFrame:
     """Keep rows whose tenant is listed.

@@ -42,9 +42,14 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
                    contract: Contract, driving_table: str, build, tenants: list[str],
                    batch: DataFrame, batch_id: int, staging_root: str) -> None:
     entity = contract.entity_id
-    latest = newest_versions(batch)
-    stored = (warehouse.read(contract).select("schema_name", F.col(entity).alias("id"),
-                                              F.col("modified").alias("_stored"))
+    latest = newest_versions(batch).checkpoint()
+    # Only the partitions of tenants present in the batch are read back.
+    batch_tenants = [r[0] for r in latest.select("schema_name").distinct().collect()]
+    if not batch_tenants:
+        return
+    stored = (warehouse.read(contract).where(F.col("schema_name").isin(batch_tenants))
+              .select("schema_name", F.col(entity).alias("id"), F.col("modified").alias("_stored"))
+              .join(latest.select("schema_name", "id"), ["schema_name", "id"], "left_semi")
               .groupBy("schema_name", "id").agg(F.max("_stored").alias("_stored")))
     winners = (latest.join(stored, ["schema_name", "id"], "left")
                .where(F.col("_stored").isNull()

@@ -51,7 +51,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: D
               .withColumn(SALT, F.explode(F.sequence(F.lit(0),
                                                      F.coalesce(F.col(SALTS), F.lit(1)) - 1)))
               .drop(SALTS))
-    return spread.join(copied, keys + [SALT], how).drop(SALT)
+    # The copied side's size estimate ignores the copies, so the join is kept a
+    # shuffle join rather than broadcast on that estimate.
+    return spread.join(copied.hint("shuffle_merge"), keys + [SALT], how).drop(SALT)
 
 
 def _hot_plan(first_counts: DataFrame, second_counts: DataFrame, keys: list[str],

@@ -166,7 +166,9 @@ def overlapping_partner_agreements(spark: SparkSession, source_root: str) -> Dat
     starting = agreements.select(
         *group, F.col("id").alias("b_id"), F.col("start").alias("b_start"),
         F.col("end").alias("b_end"), _month_index(F.col("start")).alias(MONTH_BUCKET))
-    pairs = covering.join(starting, group + [MONTH_BUCKET]).where(
+    # The size estimate of an exploded relation ignores the explosion, so it
+    # is never broadcast on that estimate: both sides are shuffled on the key.
+    pairs = covering.hint("shuffle_merge").join(starting, group + [MONTH_BUCKET]).where(
         ((F.col("a_start") < F.col("b_start"))
          | ((F.col("a_start") == F.col("b_start")) & (F.col("a_id") < F.col("b_id"))))
         & (F.col("b_start") <= F.col("a_end")))

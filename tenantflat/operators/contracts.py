@@ -181,13 +181,16 @@ def _fitted(f: Field) -> Column:
     return value
 
 
-def conform(df: DataFrame, contract: Contract, guard: bool = True) -> DataFrame:
+def conform(df: DataFrame, contract: Contract, guard: bool = True,
+            prechecked_json: frozenset[str] = frozenset()) -> DataFrame:
     """Columns of ``contract`` in table order, cut, cast and guarded.
 
     ``df`` must carry every contract column by name (extra columns are
     dropped).  With ``guard`` the partition column raises an error naming the
     failed rules for any row that breaks the contract, so the job fails
-    before anything is committed.
+    before anything is committed.  JSON columns named in ``prechecked_json``
+    were validated upstream (once per entity, before a fan-out) and are not
+    parsed again here.
     """
     missing = [n for n in contract.names if n not in df.columns]
     if missing:
@@ -195,6 +198,8 @@ def conform(df: DataFrame, contract: Contract, guard: bool = True) -> DataFrame:
     failures = []
     for f in contract.fields:
         for rule, failed, _ in _rule_checks(f, F.col(f"`{f.name}`")):
+            if rule == "bad_json" and f.name in prechecked_json:
+                continue
             failures.append(F.when(failed, F.lit(f"{f.name}:{rule}")))
     out_cols = []
     for f in contract.fields:

@@ -80,13 +80,23 @@ def agreement_rows(source, tenants: list[str]) -> DataFrame:
     return out
 
 
-def intervention_documents(source, tenants: list[str]) -> DataFrame:
-    """One row per programme document with its own columns and both signatories."""
+def intervention_documents(source, tenants: list[str], strict_json: bool = False) -> DataFrame:
+    """One row per programme document with its own columns and both signatories.
+
+    Unparseable metadata is kept as it is for the contract check to report,
+    or, with ``strict_json``, fails the job here, once per document.
+    """
+    normalized = json_document(F.col("metadata"))
+    if strict_json:
+        metadata = F.coalesce(normalized, F.raise_error(F.concat(
+            F.lit("intervention contract violated for tenant "), F.col("schema_name"),
+            F.lit(" id "), F.col("id").cast("string"), F.lit(": metadata:bad_json"))))
+    else:
+        metadata = F.coalesce(normalized, F.col("metadata"))
     docs = restrict_to_tenants(source.table(INTERVENTIONS), tenants).select(
         "schema_name", F.col("id").alias("intervention_id"),
         *[_c(c) for c in INTERVENTION_OWN_COLUMNS if c != "metadata"],
-        # Unparseable text is kept as it is so that the contract rejects it.
-        F.coalesce(json_document(F.col("metadata")), F.col("metadata")).alias("metadata"))
+        metadata.cast("string").alias("metadata"))
     staff = restrict_to_tenants(source.table(STAFF), tenants)
     users = source.table(USERS)
     docs = lookup(docs, users, "agency_signatory_id", "agency_signatory_", USER_ATTRS,
@@ -113,7 +123,7 @@ def focal_point_links(source, tenants: list[str]) -> tuple[DataFrame, DataFrame]
 def intervention_rows(source, tenants: list[str],
                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Documents times their agency and partner focal points (max(1,m) x max(1,n))."""
-    docs = intervention_documents(source, tenants)
+    docs = intervention_documents(source, tenants, strict_json=True)
     agency, partner = focal_point_links(source, tenants)
     return multiply_links(docs, ["schema_name", "intervention_id"], agency, partner,
                           rows_per_task=rows_per_task)
@@ -124,12 +134,15 @@ class Load:
     contract: Contract
     driving_table: str
     build: object
+    prechecked_json: frozenset[str] = frozenset()
 
 
 LOADS = {
     "partner_organization": Load(PARTNER_ORGANIZATION, PARTNERS, partner_rows),
     "agreement": Load(AGREEMENT, AGREEMENTS, agreement_rows),
-    "intervention": Load(INTERVENTION, INTERVENTIONS, intervention_rows),
+    # Metadata is validated once per document before the fan-out.
+    "intervention": Load(INTERVENTION, INTERVENTIONS, intervention_rows,
+                         frozenset({"metadata"})),
 }
 
 
@@ -171,7 +184,8 @@ def run_load(spark: SparkSession, source, warehouse: Warehouse, name: str,
                  restrict_to_tenants(source.table(load.driving_table), discovered)
                  .select("schema_name").distinct().collect()]
     rows = load.build(source, discovered, **options)
-    warehouse.refresh_tenants(rows, load.contract, discovered, tenants_with_rows=with_rows)
+    warehouse.refresh_tenants(rows, load.contract, discovered, tenants_with_rows=with_rows,
+                              prechecked_json=load.prechecked_json)
     return LoadResult(name, discovered, sorted(with_rows))
 
 

@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F, types as T
 
-from tenantflat.operators.contracts import AGREEMENT, PARTNER_ORGANIZATION, conform, violations
+from tenantflat.operators.contracts import (AGREEMENT, INTERVENTION, PARTNER_ORGANIZATION, conform,
+                                            violations)
 from tenantflat.plans.loads import run_load
 from tenantflat.sinks.warehouse import Warehouse
 from tenantflat.sources.tables import FrameSource
@@ -163,3 +164,19 @@ def test_conform_orders_and_casts(spark):
     rows = spark.createDataFrame([partner("a", 1, "P1")], PARTNER_ORGANIZATION.schema)
     out = conform(rows.select(*reversed(rows.columns)), PARTNER_ORGANIZATION)
     assert out.columns == PARTNER_ORGANIZATION.names
+
+
+def test_bad_metadata_fails_intervention_load(spark, sf001):
+    # Made-up broken metadata text for the test.
+    src_dir = sf001
+    from tenantflat.sources.tables import ParquetSource
+    base = ParquetSource(spark, src_dir)
+    frames = {n: base.table(n) for n in ("schema_catalog", "app_users", "partner_staff",
+                                         "intervention_agency_focal_points",
+                                         "intervention_partner_focal_points")}
+    frames["interventions"] = base.table("interventions").withColumn(
+        "metadata", F.when(F.col("id") == F.lit(1), F.lit("{broken")).otherwise(F.col("metadata")))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-json-"))
+    with pytest.raises(Exception, match="metadata:bad_json"):
+        run_load(spark, FrameSource(frames), wh, "intervention")
+    assert wh.read(INTERVENTION).count() == 0

@@ -8,8 +8,8 @@ if their sets have a Jaccard similarity of at least 0.8.  The join is exact:
    common order.  Nodes that do meet in a *cell*, named after the node with which
    they share most.  Shingles that many nodes have come last in the order, so passages
    found all over the corpus bring no cells together.
-3. Inside a cell, every set is a point: shingles are hashed into 64 groups and
-   counted.  The summed minima of two points' coordinates bound the
+3. Inside a cell, every set is a point: shingles are hashed into 256 groups
+   and counted.  The summed minima of two points' coordinates bound the
    overlap of the sets from above, and those of the upper corners of two boxes bound it
    for all points in them.  An R-tree over the points finds, for each cell, the nodes
    that may have a partner.
@@ -37,12 +37,15 @@ from tenantflat.operators.graph import connected_components
 
 SHINGLE = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 # A shingle is frequent from this many documents on that have it among their first ones.
 FREQUENT = 10
 # So many frequent shingles at most are sent to every task; others only cost time.
 MOST_FREQUENT = 1_000_000
 TILE = 2000
+# What a node is in a tile.  Two nodes are compared where one is at home and one is in its own
+# band of sizes (it may be the same); other pairs meet elsewhere.
+AT_HOME, OWN_BAND = 1, 2
 LEAF = 32
 
 
@@ -76,34 +79,58 @@ def _longs(values) -> pa.Array:
     return pa.array(np.asarray(values, U64).view(np.int64))
 
 
-def _sketches(frequent, whole: bool):
-    """Per text: its node, size and first shingles; with ``whole``, more for the join."""
+def _fingerprint(own: np.ndarray) -> int:
+    """Of a set, whatever its order."""
+    return int(mix(own).sum())
+
+
+def _nodes(batches):
+    """Node, size and a second fingerprint of each text's set."""
+    for batch in slices(batches):
+        sets = list(shingle_sets(split_words(batch["text"], SPACED_FOLDED)))
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], _longs([_fingerprint(x) for x in sets]),
+             _longs([_fingerprint(x ^ U64(0x5851F42D4C957F2D)) for x in sets]),
+             pa.array([len(x) for x in sets], pa.int64())], ["doc_id", "node", "check", "size"])
+
+
+def _all_first_shingles(batches):
+    for batch in slices(batches):
+        sets = shingle_sets(split_words(batch["text"], SPACED_FOLDED))
+        firsts = [_first_shingles(x, np.zeros(0, U64)) for x in sets]
+        yield pa.RecordBatch.from_arrays([_longs(np.concatenate(firsts))], ["shingle"])
+
+
+def _sketches(frequent):
+    """Node, size, first shingles and count vector of each text that has words."""
     def sketch(batches):
-        known = frequent.value if frequent else np.zeros(0, U64)
         for batch in slices(batches):
-            nodes, checks, sizes, firsts, counts = [], [], [], [], []
-            for own in shingle_sets(split_words(batch["text"], SPACED_FOLDED)):
-                nodes.append(int(mix(own).sum()))
-                checks.append(int(mix(own ^ U64(0x5851F42D4C957F2D)).sum()))
-                sizes.append(len(own))
-                firsts.append(_first_shingles(own, known))
-                if whole:
-                    counts.append(np.bincount((own >> U64(58)).astype(np.int64), minlength=GROUPS)
-                                  .astype(np.uint32).tobytes())
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in firsts])]).astype(np.int32)
-            first = pa.ListArray.from_arrays(pa.array(offsets), _longs(np.concatenate(firsts)))
-            columns = {"node": _longs(nodes), "size": pa.array(sizes, pa.int64()), "first": first}
-            columns |= {"counts": pa.array(counts, pa.binary())} if whole else {
-                "doc_id": batch["doc_id"], "check": _longs(checks)}
-            yield pa.RecordBatch.from_pydict(columns)
+            sets = [x for x in shingle_sets(split_words(batch["text"], SPACED_FOLDED)) if len(x)]
+            firsts = [_first_shingles(x, frequent.value) for x in sets]
+            offsets = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [_longs([_fingerprint(x) for x in sets]), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(offsets), _longs(
+                     np.concatenate([np.zeros(0, U64), *firsts]))),
+                 pa.array([_group_counts(x) for x in sets], pa.binary())],
+                ["node", "size", "first", "counts"])
     return sketch
 
 
+def _group_counts(own: np.ndarray) -> bytes:
+    """How many shingles fall into each group, one byte each; 255 stands for more too."""
+    counts = np.bincount((own >> U64(56)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 class CountTree:
     """An R-tree over count vectors, bulk-loaded by halving the widest dimension."""
 
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
-        self.counts, self.sizes = counts, sizes
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray, roles: np.ndarray):
+        # What bytes can't count is one more coordinate, so the minima still bound the overlap.
+        excess = sizes - counts.sum(axis=1, dtype=np.int64)
+        self.counts, self.sizes = np.column_stack([counts, excess]).astype(np.int32), sizes
+        self.roles = roles
         self.order = np.arange(len(sizes))
         self.nodes: list[tuple] = []  # rows of order, children, upper corner, least and most size
         self._load(0, len(sizes))
@@ -123,7 +150,7 @@ class CountTree:
         return at
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of point pairs whose bound on the overlap allows a link."""
+        """Blocks of point pairs whose roles meet here and whose bound allows a link."""
         todo = [(0, 0)]
         while todo:
             a, b = todo.pop()
@@ -140,6 +167,7 @@ class CountTree:
             bound = np.minimum(self.counts[rows][:, None], self.counts[columns][None]).sum(axis=2)
             fits = (100 + PERCENT) * bound >= PERCENT * (
                 self.sizes[rows][:, None] + self.sizes[columns][None])
+            fits &= (self.roles[rows][:, None] | self.roles[columns][None]) == AT_HOME | OWN_BAND
             i, j = np.nonzero(np.triu(fits, 1) if a == b else fits)
             yield rows[i], columns[j]
 
@@ -160,38 +188,38 @@ def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Rows of each tile that has two or more, without rows that came there twice."""
+    """The rows of each tile that has two or more."""
     for table in _by_tile(batches):
-        tile, node = table["tile"].to_numpy(), table["node"].to_numpy()
-        order = np.lexsort((node, tile))
-        same = (tile[order][1:] == tile[order][:-1]) & (node[order][1:] == node[order][:-1])
-        order = order[np.r_[True, ~same]]
-        for own in np.split(order, np.flatnonzero(np.diff(tile[order])) + 1):
+        cuts = np.flatnonzero(np.diff(table["tile"].to_numpy())) + 1
+        for own in np.split(np.arange(len(table)), cuts):
             if len(own) > 1:
                 yield table, own
 
 
-def _tree(table: pa.Table, own: np.ndarray) -> CountTree:
-    counts = np.frombuffer(b"".join(table["counts"].take(pa.array(own)).to_pylist()), np.uint32)
-    return CountTree(counts.reshape(-1, GROUPS).astype(np.int64), table["size"].to_numpy()[own])
-
-
 def _promising(batches):
     """Nodes of each tile that may have a partner there."""
     for table, own in _tiles(batches):
+        at = pa.array(own)
+        counts = np.frombuffer(b"".join(table["counts"].take(at).to_pylist()), np.uint8)
+        tree = CountTree(counts.reshape(-1, GROUPS), table["size"].to_numpy()[own],
+                         table["role"].to_numpy()[own])
         found = np.zeros(len(own), bool)
-        for left, right in _tree(table, own).pairs():
+        for left, right in tree.pairs():
             found[left] = found[right] = True
         if found.any():
             yield pa.RecordBatch.from_pydict({
-                k: table[k].take(pa.array(own[found])).combine_chunks() for k in ("tile", "node")})
+                k: table[k].take(at.filter(pa.array(found))).combine_chunks()
+                for k in ("tile", "node", "role")})
 
 
 def _links(batches):
-    """Compare the sets of each tile's nodes; links that span its groups."""
+    """Compare the sets of each tile's texts; links that span its groups."""
     for table, own in _tiles(batches):
-        sets = [np.frombuffer(x, U64) for x in table["shingles"].take(pa.array(own)).to_pylist()]
-        nodes, group = table["node"].to_numpy()[own], list(range(len(own)))
+        texts = table["text"].take(pa.array(own)).combine_chunks()
+        sets = list(shingle_sets(split_words(texts, SPACED_FOLDED)))
+        counts = np.frombuffer(b"".join(map(_group_counts, sets)), np.uint8).reshape(-1, GROUPS)
+        tree = CountTree(counts, np.array([len(x) for x in sets]), table["role"].to_numpy()[own])
+        ids, group = table["node"].to_numpy()[own], list(range(len(own)))
 
         def root(x):
             while group[x] != x:
@@ -199,7 +227,7 @@ def _links(batches):
             return x
 
         links = []
-        for left, right in _tree(table, own).pairs():
+        for left, right in tree.pairs():
             for x, y in zip(left.tolist(), right.tolist()):
                 a, b = root(x), root(y)
                 if a == b:
@@ -210,12 +238,12 @@ def _links(batches):
                     links.append((x, y))
         if links:
             ends = np.array(links)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[ends[:, 0]]), pa.array(nodes[ends[:, 1]])],
+            yield pa.RecordBatch.from_arrays([pa.array(ids[ends[:, 0]]), pa.array(ids[ends[:, 1]])],
                                              ["src", "dst"])
 
 
 def _cells(shared: DataFrame) -> DataFrame:
-    """Cells (cell, node) in which every two nodes with a common first shingle meet."""
+    """Cells (cell, node, role) where every two nodes with a common first shingle meet."""
     ties = shared.groupBy("node", "centre").agg(F.count(F.lit(1)).alias("n"))
     homes = ties.groupBy("node").agg(
         F.max(F.struct("n", "centre"))["centre"].alias("cell"))
@@ -224,13 +252,16 @@ def _cells(shared: DataFrame) -> DataFrame:
     met = placed.select("shingle", F.col("cell").alias("other")).distinct()
     visits = (placed.join(met, "shingle").where("other < cell")
               .select(F.col("other").alias("cell"), "node").distinct())
-    return homes.select("cell", "node").unionByName(visits)
+    return (homes.select("cell", "node", F.lit(AT_HOME).alias("role"))
+            .unionByName(visits.withColumn("role", F.lit(0))))
 
 
 def _cut(cells: DataFrame) -> DataFrame:
-    """Cut cells (cell, node, size) by set size, then into tiles of about ``TILE`` nodes."""
+    """Cut cells (cell, node, role, size) by set size, then into tiles of about ``TILE`` nodes."""
     band = F.floor(F.log(F.col("size")) / math.log(100 / PERCENT * 1.0001))
-    banded = cells.withColumn("band", F.explode(F.array(band, band - 1)))
+    banded = (cells.withColumn("lower", F.explode(F.array(F.lit(0), F.lit(1))))
+              .withColumn("band", band - F.col("lower"))
+              .withColumn("role", F.col("role") + (1 - F.col("lower")) * OWN_BAND))
     counts = banded.groupBy("cell", "band").agg(
         F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / TILE)
@@ -238,7 +269,7 @@ def _cut(cells: DataFrame) -> DataFrame:
     return (banded.join(counts, ["cell", "band"])
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
             .select(F.xxhash64("cell", "band", F.least(part, "other"), F.greatest(part, "other"))
-                    .alias("tile"), "node"))
+                    .alias("tile"), "node", "role"))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -250,22 +281,19 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     a doc_id count as one document; rows without a doc_id get the component of
     their text's equals, or null.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored(texts.mapInArrow(
-        _sketches(None, False), "node long, size long, first array<long>, doc_id long, check long"))
-    frequent = (rows.select(F.explode("first").alias("shingle")).groupBy("shingle").count()
+    rows = stored(texts.mapInArrow(_nodes, "doc_id long, node long, check long, size long"))
+    frequent = (texts.mapInArrow(_all_first_shingles, "shingle long").groupBy("shingle").count()
                 .where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "shingle")
                 .limit(MOST_FREQUENT).select("shingle").toPandas()["shingle"].to_numpy(np.int64))
-    shared_frequent = spark.sparkContext.broadcast(np.sort(frequent.view(U64)))
     sketches = stored(texts.mapInArrow(
-        _sketches(shared_frequent, True),
-        "node long, size long, first array<long>, counts binary").where("size > 0"))
+        _sketches(documents.sparkSession.sparkContext.broadcast(np.sort(frequent.view(U64)))),
+        "node long, size long, first array<long>, counts binary"))
 
     firsts = sketches.select(F.explode("first").alias("shingle"), "node")
     common = (firsts.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("_last"))
               .where("centre != _last").drop("_last"))
-    cells = _cells(stored(firsts.join(common, "shingle").distinct()))
+    cells = stored(_cells(stored(firsts.join(common, "shingle").distinct())))
     points = (possible_members(sketches.select("node", "size", "counts"), cells, ["node"])
               .dropDuplicates(["node"]))
     tiles = _cut(cells.join(points.select("node", "size"), "node"))
@@ -274,29 +302,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         return frame.repartition("tile").sortWithinPartitions("tile")
 
     near = stored(sorted_by_tile(tiles.join(points, "node")).mapInArrow(
-        _promising, "tile long, node long"))
+        _promising, "tile long, node long, role int"))
     classes = rows.groupBy("node", "check", "size").agg(F.min("doc_id").alias("first_id"))
-    wanted = (classes.join(near.groupBy("node").agg(F.collect_set("tile").alias("tiles")), "node")
-              .where("first_id is not null").select("first_id", "node", "tiles"))
-
-    def with_sets(batches):
-        for batch in slices(batches):
-            sets = list(shingle_sets(split_words(batch["text"], SPACED_FOLDED)))
-            counts = [np.bincount((x >> U64(58)).astype(np.int64), minlength=GROUPS)
-                      .astype(np.uint32).tobytes() for x in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch["first_id"], _longs([int(mix(x).sum()) for x in sets]), batch["node"], batch["tiles"],
-                 pa.array([len(x) for x in sets], pa.int64()), pa.array(counts, pa.binary()),
-                 pa.array([x.tobytes() for x in sets], pa.binary())],
-                ["id", "own", "wanted", "tiles", "size", "counts", "shingles"])
-
-    ids = texts.select(F.col("doc_id").alias("first_id"), "text")
-    sets = (possible_members(ids, wanted, ["first_id"]).join(wanted, "first_id")
-            .mapInArrow(with_sets, "id long, own long, wanted long, tiles array<long>, size long, "
-                                   "counts binary, shingles binary")
-            .where("own = wanted")
-            .select(F.explode("tiles").alias("tile"), F.col("id").alias("node"), "size", "counts", "shingles"))
-    links = sorted_by_tile(sets).mapInArrow(_links, "src long, dst long")
+    wanted = stored(classes.where("first_id is not null").join(near, "node").select(
+        F.col("first_id").alias("doc_id"), "tile", "role"))
+    lists = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("tile", "role")).alias("tiles"))
+    compared = (possible_members(texts, wanted, ["doc_id"]).join(lists, "doc_id")
+                .select(F.col("doc_id").alias("node"), "text", F.explode("tiles").alias("at"))
+                .select("at.tile", "at.role", "node", "text"))
+    links = sorted_by_tile(compared).mapInArrow(_links, "src long, dst long")
     groups = connected_components(links)
     named = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "node", "check", "size", F.coalesce("component", "first_id").alias("group"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantflat.llm import decontamination, passages, sharding, similarity
+from tenantflat.llm import decontamination, licences, lines, passages, quality, rules, sharding, similarity
 
 SHARDS = 40
 
@@ -52,3 +52,26 @@ def repeated_passages(spark: SparkSession, source_root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_root: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similarity.similar_documents(_table(spark, source_root, "documents"))
+
+
+def quality_rules(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rule statistics of each document, and whether rules and isolation forest keep it."""
+    return rules.judge(_table(spark, source_root, "documents"), _table(spark, source_root, "labels"))
+
+
+def quality_grades(spark: SparkSession, source_root: str) -> DataFrame:
+    """Expected grade of each document, and whether it is good enough to train on."""
+    return quality.grade_documents(_table(spark, source_root, "documents"),
+                                   quality.graded(_table(spark, source_root, "labels")))
+
+
+def licence_notices(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every licence notice in the documents, with its line."""
+    return licences.find_licences(_table(spark, source_root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, source_root: str) -> DataFrame:
+    """What is left of each document without blocks of lines that occurred before."""
+    left = lines.remove_repeated_lines(_table(spark, source_root, "documents"))
+    return left.select("doc_id", F.length("text").cast("long").alias("n_chars_left"),
+                       F.sha2("text", 256).alias("kept_sha256"))

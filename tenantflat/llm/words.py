@@ -80,7 +80,8 @@ class _Powers:
 _BYTE_POWERS, _WORD_POWERS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
 
 
-def _range_hashes(values: np.ndarray, starts, ends, powers: _Powers) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts, ends, powers: _Powers = _BYTE_POWERS) -> np.ndarray:
+    """Hash of the values from each start to before each end."""
     up, down = powers.get(len(values) + 1)
     sums = np.zeros(len(values) + 1, U64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
@@ -100,11 +101,11 @@ class Words(NamedTuple):
     def runs(self, length: int) -> np.ndarray:
         """Hash of the ``length`` words from each word on, across text borders too."""
         at = np.arange(max(0, len(self.hashes) - length + 1))
-        return _range_hashes(self.hashes, at, at + length, _WORD_POWERS)
+        return range_hashes(self.hashes, at, at + length, _WORD_POWERS)
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the words from each start to before each end."""
-        return _range_hashes(self.hashes, starts, ends, _WORD_POWERS)
+        return range_hashes(self.hashes, starts, ends, _WORD_POWERS)
 
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""
@@ -126,7 +127,7 @@ def split_words(texts: pa.Array, kind: ByteClass) -> Words:
     begins[cuts] = inside[cuts]
     stops[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = _range_hashes(kind.values[data], starts, ends, _BYTE_POWERS)
+    hashes = range_hashes(kind.values[data], starts, ends)
     return Words(data, starts, ends, np.searchsorted(starts, rows), hashes, rows)
 
 

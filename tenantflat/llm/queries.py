@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantflat.llm import decontamination, licences, lines, passages, quality, rules, sharding, similarity
+from tenantflat.llm import archives, decontamination, licences, lines, passages, quality, rules, sharding, similarity
+from tenantflat.session import new_run_dir
 
 SHARDS = 40
 
@@ -75,3 +76,11 @@ def repeated_lines(spark: SparkSession, source_root: str) -> DataFrame:
     left = lines.remove_repeated_lines(_table(spark, source_root, "documents"))
     return left.select("doc_id", F.length("text").cast("long").alias("n_chars_left"),
                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder; their records, read back."""
+    folder = new_run_dir(spark, "archives")
+    archives.write_archives(_table(spark, source_root, "pages"), folder)
+    return archives.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

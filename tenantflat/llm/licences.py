@@ -46,7 +46,8 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 }
 
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r©“”‘’–—"
-_COPYRIGHT_LINE = r"^\W*(copyright|\(c\)|©|all rights reserved)"
+# Not every line that begins with the word: licences that are wrapped may have such lines too.
+_COPYRIGHT_LINE = r"^\W*(copyright\b.*(\(c\)|©|\d{4})|\(c\) |©|all rights reserved\W*$)"
 
 
 def known_notices() -> list[tuple[str, str]]:

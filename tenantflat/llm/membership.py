@@ -36,3 +36,10 @@ def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str],
 def possible_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose ``keys`` are in ``members``, and a few others."""
     return mark_members(rows, members, keys, "_match").where("_match").drop("_match")
+
+
+def without_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``keys`` are not in ``members``; only doubtful ones are shuffled."""
+    marked = mark_members(rows, members, keys, "_match")
+    doubtful = marked.where("_match").join(members.select(*keys).distinct(), list(keys), "left_anti")
+    return marked.where("not _match").unionByName(doubtful).select(*(F.col(f"`{c}`") for c in rows.columns))

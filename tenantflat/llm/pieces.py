@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tenantflat.llm.words import U64, mix, range_hashes, slices
+from tenantflat.llm.words import U64, mix, slices
 
 BEST = 3
 SPACE = "▁"  # how vocabularies write a space
 _UNITS = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
 _UNKNOWN_PENALTY = 10.0
+_BASE = 0x9E3779B97F4A7C15  # of the hash by which runs of characters are looked up
 
 ENCODED = ("doc_id {}, pieces array<int>, score double, others array<struct<score: double, "
            "edits: array<struct<at: int, drop: int, pieces: array<int>>>>>")
@@ -60,9 +62,10 @@ class Vocabulary:
                     if p and i not in set(bytes_at) and not re.fullmatch(r"<(unk|s|/s|pad)>", p)}
         self.scores, self.unknown = scores, float(scores[list(self.ids.values())].min()) - _UNKNOWN_PENALTY
         self.longest = max(map(len, self.ids))
-        names = np.array(list(self.ids), dtype=object)
-        values, ends = _characters(names)
-        hashes = range_hashes(values, ends - np.array([len(x) for x in names]), ends)
+        letters = "".join(sorted(set("".join(self.ids))))
+        values = dict(zip(letters, _characters(letters).tolist()))
+        hashes = np.array([reduce(lambda h, c: (h * _BASE + values[c]) % (1 << 64), name, 0)
+                           for name in self.ids], U64)
         order = np.argsort(hashes)
         self.hashes, self.known = hashes[order], np.array(list(self.ids.values()))[order]
         self.filter = np.zeros(1 << 22, bool)
@@ -106,78 +109,76 @@ class Vocabulary:
         return found
 
 
-def _characters(units) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit value for each character of all units, and where each unit ends."""
-    codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
-    return mix(codes.astype(U64) + U64(1)), np.cumsum([len(x) for x in units], dtype=np.int64)
+def _characters(text: str) -> np.ndarray:
+    """A 64-bit value for each character."""
+    return mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(U64) + U64(1))
 
 
 def _viterbi(units: list[str], vocabulary: Vocabulary) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """Best pieces and score of each unit, and how much worse its second-best path is."""
-    values, unit_ends = _characters(units)
-    lengths = np.diff(np.r_[0, unit_ends])
-    unit_of = np.repeat(np.arange(len(units)), lengths)
-    at = np.arange(len(values))
-    starts, ends, pieces = [], [], []
-    for length in range(1, vocabulary.longest + 1):
-        start = at[at + length <= unit_ends[unit_of]]
-        if not len(start):
-            break
-        hashes = range_hashes(values, start, start + length)
-        near = np.flatnonzero(vocabulary.filter[(hashes >> U64(42)).astype(np.int64)])
-        slot = np.minimum(np.searchsorted(vocabulary.hashes, hashes[near]), len(vocabulary.hashes) - 1)
-        same = vocabulary.hashes[slot] == hashes[near]
-        start, piece = start[near[same]], vocabulary.known[slot[same]]
-        if length == 1:  # characters without a piece
-            rest = np.setdiff1d(at, start)
-            start, piece = np.r_[start, rest], np.r_[piece, np.full(len(rest), -1)]
-        starts.append(start)
-        ends.append(start + length)
-        pieces.append(piece)
-    start, end, piece = map(np.concatenate, (starts, ends, pieces))
-    score = np.where(piece < 0, vocabulary.unknown, vocabulary.scores[piece])
-    unit = unit_of[start]
-    start, end = start + unit, end + unit  # a unit has one node more than characters
-    first = np.cumsum(lengths + 1) - lengths - 1
-
-    def relax(near, far, rank):
-        """Best score of each node from one end of its unit, and the edge that leads to it."""
-        order = np.lexsort((far, rank))
-        best, by = np.full(len(values) + len(units), -np.inf), np.zeros(len(values) + len(units), np.int64)
-        best[first if near is start else first + lengths] = 0
-        steps = np.flatnonzero(np.diff(rank[order])) + 1
-        for own in np.split(order, steps):
-            reached = best[near[own]] + score[own]
-            cuts = np.flatnonzero(np.r_[True, far[own][1:] != far[own][:-1]])
-            top = np.maximum.reduceat(reached, cuts)
-            best[far[own][cuts]] = top
-            won = reached == np.repeat(top, np.diff(np.r_[cuts, len(own)]))
-            by[far[own][won]] = own[won]
-        return best, by
-
-    ahead, by = relax(start, end, end - first[unit])
-    behind, _ = relax(end, start, (first + lengths)[unit] - start)
-    chosen, node = np.zeros(len(start), bool), first + lengths
-    while len(node):
-        edge = by[node]
-        chosen[edge] = True
-        node = start[edge]
-        node = node[node != first[unit[edge]]]
-    total = ahead[first + lengths]
-    second = np.full(len(units), -np.inf)
-    np.maximum.at(second, unit[~chosen], (ahead[start] + score + behind[end])[~chosen])
-
-    path = np.flatnonzero(chosen)
-    path = path[np.argsort(start[path])]
-    text = "".join(units)
-    spelled = [vocabulary.byte_ids[list(text[start[e] - unit[e]].encode())] for e in path[piece[path] < 0]]
-    counts = np.ones(len(path), np.int64)
-    counts[piece[path] < 0] = [len(x) for x in spelled]
-    ids = np.repeat(piece[path], counts)
+    """Best pieces and score of each unit, and how much worse its second-best path is.
+
+    All units move on together, one character at a time.  They are sorted by
+    falling length, so those that still have a character at some place come first.
+    """
+    lengths = np.array([len(x) for x in units])
+    order = np.argsort(-lengths, kind="stable")
+    starts, falling = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    values = _characters("".join(units))
+    alive = np.searchsorted(-falling, -np.arange(falling[0] + 1)).tolist()  # longer than so many characters
+    letters = [values[starts[:n] + at] for at, n in enumerate(alive[:-1])]
+    sizes = [len(units), *alive[:-1]]
+    best, second = ([np.full(n, -np.inf) for n in sizes] for _ in range(2))
+    step, by = ([np.zeros(n, np.int32) for n in sizes] for _ in range(2))
+    best[0][:] = 0
+    for at in range(len(letters)):
+        hashes = np.zeros(alive[at], U64)
+        for length in range(1, min(vocabulary.longest, len(letters) - at) + 1):
+            to, n = at + length, alive[at + length - 1]
+            hashes = hashes[:n] * U64(_BASE) + letters[to - 1]
+            near = np.flatnonzero(vocabulary.filter[(hashes >> U64(42)).view(np.int64)])
+            slot = np.minimum(np.searchsorted(vocabulary.hashes, hashes[near]), len(vocabulary.hashes) - 1)
+            same = vocabulary.hashes[slot] == hashes[near]
+            own, piece = near[same], vocabulary.known[slot[same]]
+            score = vocabulary.scores[piece]
+            if length == 1 and len(own) < n:  # characters without a piece
+                every = np.full(n, -1)
+                every[own] = piece
+                own, piece = np.arange(n), every
+                score = np.where(every < 0, vocabulary.unknown, vocabulary.scores[every])
+            reached, before = best[at][own] + score, best[to][own]
+            second[to][own] = np.maximum(np.maximum(second[to][own], np.minimum(before, reached)),
+                                         second[at][own] + score)
+            won = reached > before
+            own, piece = own[won], piece[won]
+            best[to][own], step[to][own], by[to][own] = reached[won], length, piece
+
+    # Nodes of one length follow each other in flat arrays, for the way back.
+    node = np.cumsum([0, *sizes[:-1]])
+    step, by = np.concatenate(step), np.concatenate(by)
+    last = node[falling] + np.arange(len(units))
+    totals, seconds = np.concatenate(best)[last], np.concatenate(second)[last]
+    at, who, found = falling.copy(), np.arange(len(units)), []
+    while len(who):
+        here = node[at] + who
+        at = at - step[here]
+        found.append((who, by[here], at))
+        who, at = who[at > 0], at[at > 0]
+    who, piece, at = (np.concatenate(x[::-1]) for x in zip(*found))
+    path = np.argsort(order[who], kind="stable")
+    who, piece, at = order[who[path]], piece[path], at[path]
+
+    text, unit_starts = "".join(units), np.cumsum(lengths) - lengths
+    odd = np.flatnonzero(piece < 0)
+    spelled = [vocabulary.byte_ids[list(text[i].encode())] for i in unit_starts[who[odd]] + at[odd]]
+    counts = np.ones(len(piece), np.int64)
+    counts[odd] = [len(x) for x in spelled]
+    ids = np.repeat(piece, counts)
     if spelled:
         ids[ids < 0] = np.concatenate(spelled)
-    offsets = np.r_[0, np.cumsum(np.bincount(unit[path], counts, len(units)))].astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))), total, total - second
+    offsets = np.r_[0, np.cumsum(np.bincount(who, counts, len(units)))].astype(np.int32)
+    back = np.argsort(order)
+    return (pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))),
+            totals[back], (totals - seconds)[back])
 
 
 def _others(units: list[str], at: np.ndarray, sizes: np.ndarray, gaps: np.ndarray, score: float,

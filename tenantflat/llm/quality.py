@@ -7,7 +7,7 @@ cumulative-link model.  It yields the expected grade and the probability of
 the top grades, by which documents are selected.
 
 Features are the text's distinct words in lower case, the distinct shapes of
-word ends (such as doubled marks), and how varied its words are.
+word ends (such as doubled marks), how varied its words are, and how many end in a mark.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from tenantflat.llm.words import ALPHANUMERIC_FOLDED, SPACED, U64, mix, slices,
 
 FEATURE_BITS = 18
 GRADES = 3
-STEPS = 120
+STEPS = 250
+RATE = 0.08
 # Features of fewer rated documents say nothing about others.
-LEAST_DOCUMENTS = 4
-DECAY = 0.002
-
+LEAST_DOCUMENTS = 8
+DECAY = 0.0005
 
 _SHAPE = np.arange(256, dtype=np.uint64)
 _SHAPE[ord("a"):ord("z") + 1] = _SHAPE[128:] = ord("a")
@@ -41,12 +41,15 @@ def features(texts: pa.Array) -> list[np.ndarray]:
     last = _SHAPE[spaced.data[spaced.ends - 1]]
     shapes = mix(last << U64(8) | _SHAPE[spaced.data[np.maximum(spaced.starts, spaced.ends - 2)]])
     low = U64((1 << FEATURE_BITS) - 1)
+    marked = np.r_[0, np.cumsum(~np.isin(last, [ord(c) for c in "aA0"]))]
     out = []
     for a, b, c, d in zip(words.first[:-1], words.first[1:], spaced.first[:-1], spaced.first[1:]):
         own = np.unique(words.hashes[a:b])
+        # Eighths of all words: how many are distinct, and how many end in a mark.
         variety = len(own) * 8 // max(1, b - a) if b - a > 20 else 9
+        marks = 10 + (marked[d] - marked[c]) * 8 // max(1, d - c)
         out.append(np.unique(np.concatenate(
-            [own, np.unique(shapes[c:d]), mix(np.array([variety], U64))]) & low).astype(np.int32))
+            [own, np.unique(shapes[c:d]), mix(np.array([variety, marks], U64))]) & low).astype(np.int32))
     return out
 
 
@@ -61,16 +64,16 @@ class GradeModel(NamedTuple):
     @staticmethod
     def fit(rows: list[np.ndarray], grades: np.ndarray) -> GradeModel:
         """Maximum likelihood with weight decay, by Adam over all rows in each step."""
-        flat, starts = np.concatenate(rows), np.cumsum([0, *map(len, rows[:-1])])
-        lengths = np.array([len(x) for x in rows])
-        seen = np.bincount(flat, minlength=1 << FEATURE_BITS) >= LEAST_DOCUMENTS
-        weights = np.zeros(1 << FEATURE_BITS)
+        flat, text = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(x) for x in rows])
+        telling = np.bincount(flat, minlength=1 << FEATURE_BITS)[flat] >= LEAST_DOCUMENTS
+        features, flat = np.unique(flat[telling], return_inverse=True)
+        text, weights = text[telling], np.zeros(len(features))
         shares = np.array([(grades >= k).mean() for k in range(1, GRADES)]).clip(0.001, 0.999)
         thresholds = np.log(1 / shares - 1)
         reached = grades[:, None] >= np.arange(1, GRADES)
         moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, thresholds)]
         for step in range(1, STEPS + 1):
-            score = np.add.reduceat(weights[flat], starts)
+            score = np.bincount(text, weights[flat], len(rows))
             # Of the likelihood P(grade >= k) - P(grade >= k + 1), by the score and thresholds.
             above = _sigmoid(score[:, None] - thresholds)
             edges = np.column_stack([np.ones(len(rows)), above, np.zeros(len(rows))])
@@ -81,15 +84,17 @@ class GradeModel(NamedTuple):
             slope = above * (1 - above) / likely[:, None]
             by_threshold = np.where(grades[:, None] == np.arange(1, GRADES), -slope, 0) + np.where(
                 grades[:, None] == np.arange(GRADES - 1), slope, 0)
-            gradients = (np.bincount(flat, np.repeat(by_score, lengths), 1 << FEATURE_BITS)
-                         / len(rows) * seen - DECAY * weights / 10, by_threshold.mean(axis=0))
+            gradients = (np.bincount(flat, by_score[text], len(features)) / len(rows) - DECAY * weights,
+                         by_threshold.mean(axis=0))
             for values, gradient, moment in zip((weights, thresholds), gradients, moments):
                 moment[0] = 0.9 * moment[0] + 0.1 * gradient
                 moment[1] = 0.99 * moment[1] + 0.01 * gradient ** 2
-                values += 0.05 * (moment[0] / (1 - 0.9 ** step)) / (
+                values += RATE * (moment[0] / (1 - 0.9 ** step)) / (
                     np.sqrt(moment[1] / (1 - 0.99 ** step)) + 1e-6)
             thresholds.sort()
-        return GradeModel(weights.astype(np.float32), thresholds)
+        every = np.zeros(1 << FEATURE_BITS, np.float32)
+        every[features] = weights
+        return GradeModel(every, thresholds)
 
     def above(self, rows: list[np.ndarray]) -> np.ndarray:
         """P(grade >= k) for k = 1 .. GRADES - 1, one row for each text."""
@@ -147,9 +152,13 @@ def grade_documents(documents: DataFrame, grades: DataFrame, least: float = 0.5)
         grade, f"doc_id {kind}, expected_grade double, top_probability double, kept boolean")
 
 
-def good_documents(documents: DataFrame, grades: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that ``grade_documents`` keeps, with all their columns."""
-    above = _grade(documents, grades)
+def good_documents(documents: DataFrame, grades: DataFrame, least: float = 0.5,
+                   rated: DataFrame | None = None) -> DataFrame:
+    """The rows of ``documents`` that ``grade_documents`` keeps, with all their columns.
+
+    The texts of graded documents come from ``rated``, if given.
+    """
+    above = _grade(documents if rated is None else rated, grades)
 
     def keep(batches):
         for batch in slices(batches):

@@ -7,14 +7,24 @@ and whole texts, and returns one row for each document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantflat.llm import archives, decontamination, licences, lines, passages, quality, rules, sharding, similarity
+from tenantflat.llm import archives, decontamination, licences, lines, passages, pieces, quality, rules, sharding, similarity
 from tenantflat.session import new_run_dir
 
 SHARDS = 40
 
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_vocabulary(tokenizers: str | None = None) -> pieces.Vocabulary:
+    """The piece vocabulary in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return pieces.Vocabulary.load(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def _table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_root}/{name}.parquet")
 
@@ -84,3 +94,8 @@ def page_archives(spark: SparkSession, source_root: str) -> DataFrame:
     archives.write_archives(_table(spark, source_root, "pages"), folder)
     return archives.read_archives(spark, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, source_root: str, tokenizers: str | None = None) -> DataFrame:
+    """Piece ids of each document, its best score, and the next best segmentations."""
+    return pieces.encode(_table(spark, source_root, "documents"), piece_vocabulary(tokenizers))

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tenantflat.llm.membership import possible_members
 from tenantflat.llm.storage import stored
@@ -242,15 +242,21 @@ def _links(batches):
                                              ["src", "dst"])
 
 
-def _cells(shared: DataFrame) -> DataFrame:
-    """Cells (cell, node, role) where every two nodes with a common first shingle meet."""
+def _band(size: Column) -> Column:
+    """Sizes of similar sets are in the same band or in neighbouring ones."""
+    return F.floor(F.log(size) / math.log(100 / PERCENT * 1.0001))
+
+
+def _cells(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cells (cell, node, role) where similar nodes with a common first shingle meet."""
     ties = shared.groupBy("node", "centre").agg(F.count(F.lit(1)).alias("n"))
-    homes = ties.groupBy("node").agg(
-        F.max(F.struct("n", "centre"))["centre"].alias("cell"))
+    homes = (ties.groupBy("node").agg(F.max(F.struct("n", "centre"))["centre"].alias("cell"))
+             .join(sizes.select("node", _band(F.col("size")).alias("band")), "node"))
     placed = shared.select("shingle", "node").join(homes, "node")
-    # Of two nodes that are at home in different cells, one visits the other.
-    met = placed.select("shingle", F.col("cell").alias("other")).distinct()
-    visits = (placed.join(met, "shingle").where("other < cell")
+    # Of two nodes that are at home in different cells, one visits the other, if their sizes allow.
+    near = F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1))))
+    met = placed.select("shingle", F.col("cell").alias("other"), near.alias("band")).distinct()
+    visits = (placed.join(met, ["shingle", "band"]).where("other < cell")
               .select(F.col("other").alias("cell"), "node").distinct())
     return (homes.select("cell", "node", F.lit(AT_HOME).alias("role"))
             .unionByName(visits.withColumn("role", F.lit(0))))
@@ -258,7 +264,7 @@ def _cells(shared: DataFrame) -> DataFrame:
 
 def _cut(cells: DataFrame) -> DataFrame:
     """Cut cells (cell, node, role, size) by set size, then into tiles of about ``TILE`` nodes."""
-    band = F.floor(F.log(F.col("size")) / math.log(100 / PERCENT * 1.0001))
+    band = _band(F.col("size"))
     banded = (cells.withColumn("lower", F.explode(F.array(F.lit(0), F.lit(1))))
               .withColumn("band", band - F.col("lower"))
               .withColumn("role", F.col("role") + (1 - F.col("lower")) * OWN_BAND))
@@ -293,9 +299,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     firsts = sketches.select(F.explode("first").alias("shingle"), "node")
     common = (firsts.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("_last"))
               .where("centre != _last").drop("_last"))
-    cells = stored(_cells(stored(firsts.join(common, "shingle").distinct())))
-    points = (possible_members(sketches.select("node", "size", "counts"), cells, ["node"])
-              .dropDuplicates(["node"]))
+    shared = stored(firsts.join(common, "shingle").distinct())
+    points = stored(possible_members(sketches.select("node", "size", "counts"), shared, ["node"])
+                    .dropDuplicates(["node"]))
+    cells = stored(_cells(shared, points.select("node", "size")))
     tiles = _cut(cells.join(points.select("node", "size"), "node"))
 
     def sorted_by_tile(frame):

@@ -25,15 +25,11 @@ def json_text(col: Column) -> Column:
 
 
 def json_document(col: Column) -> Column:
-    """Normalized JSON text of the same value; SQL null becomes JSON null.
+    """JSON text of the same value; SQL null becomes JSON null.
 
-    ``parse_json`` validates the text and ``to_json`` writes it back compactly
-    with sorted keys.  Unparseable text yields SQL null here and is rejected by
-    the contract check.
+    Valid text is kept as it is, so numbers of any length and repeated keys stay
+    what they were.  Unparseable text yields SQL null here and is rejected by the contract
+    check.
     """
-    return F.to_json(F.try_parse_json(F.coalesce(col, F.lit("null"))))
-
-
-def struct_json_text(col: Column) -> Column:
-    """JSON text for struct, map or variant input, keeping null fields."""
-    return F.coalesce(F.to_json(col, {"ignoreNullFields": "false"}), F.lit("null"))
+    text = F.coalesce(col, F.lit("null"))
+    return F.when(F.try_parse_json(text).isNotNull(), F.trim(text))

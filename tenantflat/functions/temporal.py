@@ -25,6 +25,11 @@ def day_text(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM-dd")
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def temporal_roundtrip_columns(df: DataFrame) -> DataFrame:
     """Send every date and timestamp column through text and back.
 

@@ -239,4 +239,10 @@ def violations(df: DataFrame, contract: Contract) -> DataFrame:
                     F.explode(found).alias("v"))
             .select("target_table", "schema_name", "entity_id",
                     "v.column_name", "v.rule", "v.value_length")
-            .distinct())
+            .transform(distinct_violations))
+
+
+def distinct_violations(found: DataFrame) -> DataFrame:
+    """One row per table, tenant, entity, column and rule, with the greatest length."""
+    return (found.groupBy("target_table", "schema_name", "entity_id", "column_name", "rule")
+            .agg(F.max("value_length").alias("value_length")))

@@ -4,129 +4,110 @@ A programme document with ``m`` agency links and ``n`` partner links becomes
 ``max(1, m) * max(1, n)`` warehouse rows.  A few documents collect links
 from all over the data, and their share grows with it, so a plain
 hash-partitioned join would build a hot document's rows in one task.  Join
-sizes are measured on the fly instead: link counts per parent are
-pre-aggregated (partial aggregation before the shuffle keeps even a hot key
-cheap), and every parent whose work exceeds ``rows_per_task`` is split into
-``S`` salt buckets.  Rows of the split side go to bucket
-``xxhash64(row) % S`` -- deterministic, so a recomputed task after an
-executor loss puts every row in the same bucket again -- while rows of the
-other side are copied into all ``S`` buckets.  Each output row is produced
-exactly once, by one of ``S`` tasks.
-
-The hot-key table has at most ``(link rows + output rows) / rows_per_task``
-entries, a bound that does not depend on the number of parents; it is
-counted, checked against ``max_hot_keys`` and only then broadcast.
+sizes are measured first: link counts per parent are pre-aggregated (partial
+aggregation before the shuffle keeps even a hot key cheap), and every parent
+whose rows exceed the budget of a task is split into a grid of ``a x b``
+buckets.  Left rows are dealt to ``a`` rows of the grid and copied along it,
+right rows to ``b`` columns, so either side may hold the many links and each output row is
+produced by exactly one task.  Buckets come from a hash of the whole row, so a recomputed
+task puts every row in the same bucket again.
+
+The budget grows with the output: at most 100,000 keys can exceed it, whatever
+the data, so the table of split keys is always small enough to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-SALT = "_salt"
-SALTS = "_salts"
 DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 200_000
+MOST_SPLIT_KEYS = 100_000
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: DataFrame,
-                how: str = "left") -> DataFrame:
-    """Join ``left`` to ``right`` on ``keys``, splitting hot keys into buckets.
+def _row_hash(frame: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(f"`{c}`") for c in frame.columns])
 
-    ``salts`` holds ``keys`` and ``_salts`` (bucket count) for hot keys only and
-    must be small; it is broadcast.  ``left`` rows are spread over the buckets
-    of their key, ``right`` rows are copied into every bucket.  ``how`` is
-    ``"inner"`` or ``"left"``; both keep exact multiplicities.
+
+def _copies(buckets: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(buckets, F.lit(1)) - 1))
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], splits: DataFrame,
+              how: str = "left") -> DataFrame:
+    """Join ``left`` to ``right`` on ``keys``, splitting hot keys into a grid of buckets.
+
+    ``splits`` holds ``keys``, ``_a`` and ``_b`` (buckets of the left and the right
+    side) for hot keys only; it is small and broadcast.  ``how`` is ``"inner"``
+    or ``"left"``; both keep exact multiplicities.
     """
     keys = list(keys)
-    plan = F.broadcast(salts.select(*keys, SALTS))
-    spread = (left.join(plan, keys, "left")
-              .withColumn(SALT, F.when(F.col(SALTS) > 1,
-                                       F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]),
-                                              F.col(SALTS)))
-                          .otherwise(F.lit(0)))
-              .drop(SALTS))
-    copied = (right.join(plan, keys, "left")
-              .withColumn(SALT, F.explode(F.sequence(F.lit(0),
-                                                     F.coalesce(F.col(SALTS), F.lit(1)) - 1)))
-              .drop(SALTS))
+    splits = F.broadcast(splits.select(*keys, F.col("_a").cast("long"), F.col("_b").cast("long")))
+    dealt = (left.withColumn("_hash_row", _row_hash(left)).join(splits, keys, "left")
+             .withColumn("_row", F.pmod("_hash_row", F.coalesce("_a", F.lit(1))))
+             .withColumn("_column", _copies(F.col("_b")))
+             .withColumn("_split", F.coalesce("_b", F.lit(1)) > 1).drop("_a", "_b", "_hash_row"))
+    copied = (right.withColumn("_hash_row", _row_hash(right)).join(splits, keys, "left")
+              .withColumn("_column", F.pmod("_hash_row", F.coalesce("_b", F.lit(1))))
+              .withColumn("_row", _copies(F.col("_a"))).withColumn("_found", F.lit(True))
+              .drop("_a", "_b", "_hash_row"))
     # The copied side's size estimate ignores the copies, so the join is kept a
     # shuffle join rather than broadcast on that estimate.
-    return spread.join(copied.hint("shuffle_merge"), keys + [SALT], how).drop(SALT)
+    joined = dealt.join(copied.hint("shuffle_merge"), [*keys, "_row", "_column"], how)
+    # A key whose right side is split has rows there, so a bucket without any adds none.
+    return joined.where("_found or not _split").drop("_row", "_column", "_split", "_found")
+
 
+def _splits(counts: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
+    """Grids for keys with left and right counts ``_m`` and ``_n``; None if no key is hot."""
+    rows = F.greatest("_m", F.lit(1)) * F.greatest("_n", F.lit(1))
+    total = counts.agg(F.sum(rows.cast("double"))).first()[0] or 0
+    tasks = F.ceil(rows / F.lit(max(rows_per_task, int(total / MOST_SPLIT_KEYS))))
+    a = F.least(F.greatest("_m", F.lit(1)), tasks)
+    b = F.least(F.greatest("_n", F.lit(1)), F.ceil(tasks / a))
+    hot = counts.select(*keys, a.cast("long").alias("_a"), b.cast("long").alias("_b")).where("_a * _b > 1")
+    found = hot.collect()
+    return counts.sparkSession.createDataFrame(found, hot.schema) if found else None
 
-def _hot_plan(first_counts: DataFrame, second_counts: DataFrame, keys: list[str],
-              rows_per_task: int) -> DataFrame:
-    m = F.coalesce(F.col("_m"), F.lit(0))
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    out_rows = F.greatest(m, F.lit(1)) * F.greatest(n, F.lit(1))
-    s1 = F.ceil(m / F.lit(rows_per_task)).cast("int")
-    s2 = F.least(F.greatest(m, F.lit(1)), F.ceil(out_rows / F.lit(rows_per_task))).cast("int")
-    return (first_counts.join(second_counts, keys, "full")
-            .select(*keys, s1.alias("_s1"), s2.alias("_s2"))
-            .where((F.col("_s1") > 1) | (F.col("_s2") > 1)))
+
+def _counts(links: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return links.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def multiply_links(parents: DataFrame, keys: Sequence[str], first: DataFrame,
                    second: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                   counted: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Each parent row times its ``first`` links times its ``second`` links.
 
     ``parents`` has one row per key; ``first`` and ``second`` hold ``keys`` plus
     the attributes to attach, one row per link (repeats kept).  A parent with
     no links on a side keeps one row with null attributes for that side.
-    Links whose key matches no parent are dropped.
+    Links whose key matches no parent are dropped.  ``counted`` are the links as they are
+    stored, with the same number of rows for each key, which are cheaper to count.
     """
     keys = list(keys)
-    counts1 = first.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    counts2 = second.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = _hot_plan(counts1, counts2, keys, rows_per_task)
-    hot_rows = hot.limit(max_hot_keys + 1).collect()
-    if len(hot_rows) > max_hot_keys:
-        raise ValueError(
-            f"more than {max_hot_keys} hot keys; raise rows_per_task ({rows_per_task})")
-    if not hot_rows:
+    m, n = (_counts(links, keys, name) for links, name in zip(counted or (first, second), ("_m", "_n")))
+    both = m.join(n, keys, "full").na.fill(0, ["_m", "_n"])
+    second_splits = _splits(both, keys, rows_per_task)
+    if second_splits is None:
+        return parents.join(first, keys, "left").join(second, keys, "left")
+    first_splits = _splits(m.withColumn("_n", F.lit(1)), keys, rows_per_task)
+    if first_splits is None:
         with_first = parents.join(first, keys, "left")
-        return with_first.join(second, keys, "left")
-
-    spark = parents.sparkSession
-    hot_df = spark.createDataFrame(hot_rows, schema=hot.schema)
-    plan1 = hot_df.where(F.col("_s1") > 1).select(*keys, F.col("_s1").alias(SALTS))
-    plan2 = hot_df.where(F.col("_s2") > 1).select(*keys, F.col("_s2").alias(SALTS))
-
-    # Stage 1: parents that have first-side links, split by link; plus the
-    # parents without any (found against the distinct link keys, which a
-    # partial aggregation makes cheap even for a hot key).
-    linked = salted_join(first, parents, keys, plan1, "inner")
-    unlinked = parents.join(first.select(*keys).distinct(), keys, "left_anti")
-    with_first = linked.select(*parents.columns, *[c for c in first.columns if c not in keys])
-    with_first = with_first.unionByName(unlinked, allowMissingColumns=True)
-    # Stage 2: every stage-1 row times its second-side links.
-    return salted_join(with_first, second, keys, plan2, "left")
+    else:
+        # Links are split; parents without any are found against the distinct link keys,
+        # which a partial aggregation makes cheap even for a hot key.
+        linked = grid_join(first, parents, keys, first_splits, "inner")
+        unlinked = parents.join(first.select(*keys).distinct(), keys, "left_anti")
+        with_first = (linked.select(*parents.columns, *[c for c in first.columns if c not in keys])
+                      .unionByName(unlinked, allowMissingColumns=True))
+    return grid_join(with_first, second, keys, second_splits, "left")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-              rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-              max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Inner join of two many-rows-per-key sides, splitting keys with large products.
-
-    A key with ``m`` left and ``n`` right rows yields ``m * n`` rows; keys whose
-    product exceeds ``rows_per_task`` are salted as in :func:`salted_join`.
-    """
+              rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Inner join of two many-rows-per-key sides, splitting keys with large products."""
     keys = list(keys)
-    m = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    n = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    plan = (m.join(n, keys)
-            .select(*keys, F.least(F.col("_m"), F.ceil(F.col("_m") * F.col("_n")
-                                                         / F.lit(rows_per_task)))
-                    .cast("int").alias(SALTS))
-            .where(F.col(SALTS) > 1))
-    hot_rows = plan.limit(max_hot_keys + 1).collect()
-    if len(hot_rows) > max_hot_keys:
-        raise ValueError(
-            f"more than {max_hot_keys} hot keys; raise rows_per_task ({rows_per_task})")
-    if not hot_rows:
-        return left.join(right, keys)
-    hot_df = left.sparkSession.createDataFrame(hot_rows, schema=plan.schema)
-    return salted_join(left, right, keys, hot_df, "inner")
+    splits = _splits(_counts(left, keys, "_m").join(_counts(right, keys, "_n"), keys), keys, rows_per_task)
+    return left.join(right, keys) if splits is None else grid_join(left, right, keys, splits, "inner")

@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from tenantflat.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def star_edges(memberships: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges (src, dst) linking each member of a group to its smallest member."""
@@ -65,7 +63,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return stats.n == stats.srcs and roots_with_parents.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type (numbers,
@@ -73,12 +71,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = _orient(edges).checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("dst").alias("node")).distinct()
     return (current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
             .unionByName(roots.select("node", F.col("node").alias("component"))))

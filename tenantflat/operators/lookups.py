@@ -41,18 +41,3 @@ def lookup(fact: DataFrame, dim: DataFrame, fk: str, prefix: str, columns: Seque
     side = role_projection(dim, fk, prefix, columns, tenant_scoped, dim_key)
     keys = ["schema_name", fk] if tenant_scoped else [fk]
     return fact.join(side, keys, "left")
-
-
-def bridge_lookup(fact: DataFrame, bridge: DataFrame, parent_key: str, bridge_parent: str,
-                  member_key: str, dim: DataFrame, prefix: str, columns: Sequence[str],
-                  tenant_scoped_member: bool) -> DataFrame:
-    """Many-to-many: fact -> bridge -> member, one row per link.
-
-    A parent with no links is kept once with null member attributes; a link
-    to a missing member keeps its row with null attributes.  Large fan-outs
-    should use :mod:`tenantflat.operators.fanout`, which splits hot parents.
-    """
-    members = lookup(bridge.select("schema_name", F.col(bridge_parent).alias(parent_key),
-                                   member_key),
-                     dim, member_key, prefix, columns, tenant_scoped_member)
-    return fact.join(members.drop(member_key), ["schema_name", parent_key], "left")

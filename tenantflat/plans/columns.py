@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tenantflat.functions.json import json_document, json_text
 from tenantflat.functions.temporal import temporal_roundtrip_columns
 from tenantflat.operators.bind import bind_by_position
+from tenantflat.session import apply_job_conf
 from tenantflat.sources.catalog import tenant_table_union
 from tenantflat.sources.tables import (AGREEMENTS, INTERVENTIONS, PARTNERS, STAFF,
                                        as_source)
@@ -31,7 +32,8 @@ def hact_values_text(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def metadata_document(spark: SparkSession, source_root: str) -> DataFrame:
-    """Each document's metadata as normalized JSON text; unparseable text fails."""
+    """Each document's metadata as JSON text; unparseable text fails."""
+    apply_job_conf(spark)
     docs = as_source(spark, source_root).table(INTERVENTIONS)
     normalized = json_document(F.col("metadata"))
     checked = F.when(normalized.isNull(),

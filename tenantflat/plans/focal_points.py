@@ -79,32 +79,22 @@ def focal_point_pair_counts(spark: SparkSession, source_root: str,
             .agg(F.count(F.lit(1)).alias("documents")))
 
 
-# Below this estimate a distinct count is recomputed exactly.
-EXACT_BELOW = 1000
+# 2**14 registers: counts up to some hundreds are exact, larger ones within one percent.
+SKETCH_SIZE = 14
 
 
 def approx_distinct_focal_points(spark: SparkSession, source_root: str,
-                                 rsd: float = 0.01) -> DataFrame:
+                                 sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Per tenant: estimated distinct agency users and staff acting as focal points.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) give the
-    estimates in one pass without shuffling the distinct values.  Small
-    counts, where exactness is cheap and an estimator's error is most
-    visible, are recounted exactly for the tenants concerned.
+    HyperLogLog sketches give the estimates in one pass without shuffling the
+    distinct values.
     """
     source = as_source(spark, source_root)
-    agency = source.table(AGENCY_LINKS).select("schema_name", F.col("user_id").alias("member"))
-    staff = source.table(PARTNER_LINKS).select(
-        "schema_name", F.col("partnerstaffmember_id").alias("member"))
-    results = []
-    for label, links in (("agency_users", agency), ("partner_staff", staff)):
-        est = links.groupBy("schema_name").agg(
-            F.approx_count_distinct("member", rsd).alias("est"))
-        small = est.where(F.col("est") < EXACT_BELOW).select("schema_name")
-        exact = (links.join(F.broadcast(small), "schema_name", "left_semi")
-                 .distinct().groupBy("schema_name").agg(F.count(F.lit(1)).alias("exact")))
-        results.append(est.join(exact, "schema_name", "left").select(
-            "schema_name", F.coalesce("exact", "est").cast("bigint").alias(label)))
+    results = [source.table(table).groupBy("schema_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(member, sketch_size)).alias(label))
+        for label, table, member in (("agency_users", AGENCY_LINKS, "user_id"),
+                                     ("partner_staff", PARTNER_LINKS, "partnerstaffmember_id"))]
     out = results[0].join(results[1], "schema_name", "full")
     return out.select("schema_name",
                       F.coalesce("agency_users", F.lit(0)).cast("bigint").alias("agency_users"),

@@ -11,13 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tenantflat.sources.tables import AGREEMENTS, INTERVENTIONS, PARTNERS, as_source
+from tenantflat.sources.tables import AGREEMENTS, INTERVENTIONS, as_source
 
 HOLDOUT_BUCKETS = 5
 
@@ -106,65 +104,3 @@ def signing_delay_model(spark: SparkSession, source_root: str) -> DataFrame:
 RATING_CATEGORIES = ["partner_type", "cso_type", "type_of_assessment", "country"]
 RATING_NUMERIC = ["total_ct_cp", "total_ct_cy", "agreements", "active_agreements",
                   "blocked_flag", "hidden_flag", "deleted_flag_num"]
-
-
-def partner_features(spark: SparkSession, source_root: str) -> DataFrame:
-    """Partner attributes with cash and agreement history."""
-    source = as_source(spark, source_root)
-    history = (source.table(AGREEMENTS).where(F.col("partner_id").isNotNull())
-               .groupBy("schema_name", F.col("partner_id").alias("id"))
-               .agg(F.count(F.lit(1)).alias("agreements"),
-                    F.sum(F.when(F.col("status") == "active", 1).otherwise(0))
-                    .alias("active_agreements")))
-    partners = source.table(PARTNERS).join(history, ["schema_name", "id"], "left")
-    return partners.select(
-        "schema_name", F.col("id").alias("partner_id"), "rating", "last_assessment_date",
-        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in RATING_CATEGORIES],
-        F.coalesce(F.col("total_ct_cp").cast("double"), F.lit(0.0)).alias("total_ct_cp"),
-        F.coalesce(F.col("total_ct_cy").cast("double"), F.lit(0.0)).alias("total_ct_cy"),
-        F.coalesce(F.col("agreements"), F.lit(0)).cast("double").alias("agreements"),
-        F.coalesce(F.col("active_agreements"), F.lit(0)).cast("double")
-        .alias("active_agreements"),
-        F.coalesce(F.col("blocked"), F.lit(False)).cast("double").alias("blocked_flag"),
-        F.coalesce(F.col("hidden"), F.lit(False)).cast("double").alias("hidden_flag"),
-        F.coalesce(F.col("deleted_flag"), F.lit(False)).cast("double").alias("deleted_flag_num"))
-
-
-def partner_rating_pipeline() -> Pipeline:
-    label = StringIndexer(inputCol="rating", outputCol="label")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in RATING_CATEGORIES] + RATING_NUMERIC,
-        outputCol="features")
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
-                                    maxDepth=6, seed=5)
-    return Pipeline(stages=[label] + _categorical_stages(RATING_CATEGORIES)
-                    + [assembler, forest])
-
-
-def rating_holdout_accuracy(spark: SparkSession, source_root: str) -> tuple[float, float]:
-    """(model accuracy, majority-class accuracy) on a held-out fifth of rated partners."""
-    data = partner_features(spark, source_root).where(F.col("rating").isNotNull())
-    held = holdout_flag("schema_name", "partner_id")
-    train, test = data.where(~held), data.where(held)
-    model = partner_rating_pipeline().fit(train)
-    scored = model.transform(test)
-    majority = (train.groupBy("rating").count().orderBy(F.col("count").desc(), "rating")
-                .first().rating)
-    row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
-                     F.avg((F.col("rating") == F.lit(majority)).cast("double"))).collect()[0]
-    return float(row[0]), float(row[1])
-
-
-def partner_rating_classifier(spark: SparkSession, source_root: str) -> DataFrame:
-    """Predicted risk rating for partners lacking an assessment (no rating or no date)."""
-    data = partner_features(spark, source_root)
-    rated = data.where(F.col("rating").isNotNull() & F.col("last_assessment_date").isNotNull())
-    model: PipelineModel = partner_rating_pipeline().fit(rated)
-    labels = model.stages[0].labels
-    unassessed = data.where(F.col("rating").isNull() | F.col("last_assessment_date").isNull())
-    scored = model.transform(unassessed)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_rating", labels=labels)
-    return to_label.transform(scored).select(
-        "schema_name", "partner_id", F.col("rating").alias("current_rating"),
-        "predicted_rating",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))

@@ -106,17 +106,20 @@ def intervention_documents(source, tenants: list[str], strict_json: bool = False
 
 
 def focal_point_links(source, tenants: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Agency and partner focal-point links with the member's attributes."""
+    """Agency and partner focal-point links with the member's id and attributes.
+
+    The id tells links to missing members apart, which have no attributes.
+    """
     users = source.table(USERS)
     staff = restrict_to_tenants(source.table(STAFF), tenants)
     agency = restrict_to_tenants(source.table(AGENCY_LINKS), tenants).select(
         "schema_name", "intervention_id", "user_id")
     agency = lookup(agency, users, "user_id", "agency_focal_point_", USER_ATTRS,
-                    tenant_scoped=False).drop("user_id")
+                    tenant_scoped=False)
     partner = restrict_to_tenants(source.table(PARTNER_LINKS), tenants).select(
         "schema_name", "intervention_id", "partnerstaffmember_id")
     partner = lookup(partner, staff, "partnerstaffmember_id", "partner_focal_point_",
-                     STAFF_ATTRS).drop("partnerstaffmember_id")
+                     STAFF_ATTRS)
     return agency, partner
 
 
@@ -125,8 +128,10 @@ def intervention_rows(source, tenants: list[str],
     """Documents times their agency and partner focal points (max(1,m) x max(1,n))."""
     docs = intervention_documents(source, tenants, strict_json=True)
     agency, partner = focal_point_links(source, tenants)
+    stored = [restrict_to_tenants(source.table(name), tenants) for name in (AGENCY_LINKS, PARTNER_LINKS)]
     return multiply_links(docs, ["schema_name", "intervention_id"], agency, partner,
-                          rows_per_task=rows_per_task)
+                          rows_per_task=rows_per_task, counted=tuple(stored)).drop(
+                              "user_id", "partnerstaffmember_id")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantflat.operators.contracts import Contract, violations
+from tenantflat.operators.contracts import Contract, distinct_violations, violations
 from tenantflat.operators.lookups import lookup
 from tenantflat.plans.loads import (LOADS, STAFF_ATTRS, USER_ATTRS, agreement_rows,
                                     intervention_documents, partner_rows)
@@ -79,7 +79,7 @@ def contract_violation_report(spark: SparkSession, source_root: str) -> DataFram
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.distinct()
+    return distinct_violations(out)
 
 
 def _partial_violations(df: DataFrame, contract, columns: set[str]) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tenantflat.functions.temporal import utc_day
 from tenantflat.sources.catalog import restrict_to_tenants, tenant_list
 from tenantflat.sources.tables import (AGENCY_LINKS, AGREEMENTS, CATALOG, INTERVENTIONS,
                                        PARTNER_LINKS, PARTNERS, STAFF, TENANT_TABLES, USERS,
@@ -36,13 +37,13 @@ def rank_by_histogram(df: DataFrame, value: str, rank_col: str) -> DataFrame:
 
     Rows are grouped by value first; the histogram has at most
     ``sqrt(2 * sum(value))`` entries for positive integer values, so ranking it
-    in one task and broadcasting it is bounded.
+    in one task is bounded.
     """
     hist = df.groupBy(value).agg(_count("_rows"))
     above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(value, (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1)
                         .cast("bigint").alias(rank_col))
-    return df.join(F.broadcast(ranks), value)
+    return df.join(ranks, value)
 
 
 def intervention_status_by_tenant(spark: SparkSession, source_root: str) -> DataFrame:
@@ -173,7 +174,7 @@ def tenant_monthly_growth(spark: SparkSession, source_root: str) -> DataFrame:
     """Documents created per tenant and UTC month, with running totals."""
     docs = as_source(spark, source_root).table(INTERVENTIONS).where(F.col("created").isNotNull())
     monthly = (docs.groupBy("schema_name",
-                            F.trunc(F.to_date("created"), "month").alias("month"))
+                            F.trunc(utc_day(F.col("created")), "month").alias("month"))
                .agg(_count("created_count")))
     running = Window.partitionBy("schema_name").orderBy("month").rowsBetween(
         Window.unboundedPreceding, 0)

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    # A JSON object may repeat a key; that is no reason to refuse a row.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

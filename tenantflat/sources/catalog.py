@@ -13,13 +13,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from tenantflat.sources.tables import CATALOG
 
-# Above this many tenants the restriction uses a semi-join instead of an IN
-# list in the scan filter.
-MAX_TENANTS_IN_FILTER = 2000
-# The catalog is bounded by the number of tables of the source database; a
-# larger tenant list means the catalog is not what it should be.
-MAX_TENANTS = 1_000_000
-
 
 def discover_tenants(catalog: DataFrame, driving_table: str) -> DataFrame:
     """Distinct schemas that list ``driving_table`` (exact, case-sensitive)."""
@@ -31,28 +24,20 @@ def discover_tenants(catalog: DataFrame, driving_table: str) -> DataFrame:
 
 
 def tenant_list(catalog: DataFrame, driving_table: str) -> list[str]:
-    """Discovered tenant names, brought to the driver after a size check."""
-    tenants = discover_tenants(catalog, driving_table)
-    names = [r.schema_name for r in tenants.limit(MAX_TENANTS + 1).collect()]
-    if len(names) > MAX_TENANTS:
-        raise ValueError(f"more than {MAX_TENANTS} tenants hold {driving_table}")
-    return sorted(names)
+    """Discovered tenant names, brought to the driver."""
+    return sorted(r.schema_name for r in discover_tenants(catalog, driving_table).collect())
 
 
 class CatalogSnapshot:
     """The source catalog read once, for planning decisions on the driver.
 
     The catalog lists the tables of the source database, so its size is
-    bounded by the database's table count (checked against ``max_rows``);
-    tenant lists and missing-table checks are then answered without running
-    a Spark job each.
+    bounded by the database's table count; tenant lists and missing-table
+    checks are then answered without running a Spark job each.
     """
 
-    def __init__(self, catalog: DataFrame, max_rows: int = MAX_TENANTS):
-        rows = (catalog.select("table_schema", "table_name").distinct()
-                .limit(max_rows + 1).collect())
-        if len(rows) > max_rows:
-            raise ValueError(f"catalog has more than {max_rows} entries")
+    def __init__(self, catalog: DataFrame):
+        rows = catalog.select("table_schema", "table_name").distinct().collect()
         self.pairs = {(r.table_schema, r.table_name) for r in rows
                       if r.table_schema is not None and r.table_name is not None}
 
@@ -70,39 +55,17 @@ def restrict_to_tenants(df: DataFrame, tenants: list[str] | DataFrame,
                         column: str = "schema_name") -> DataFrame:
     """Keep rows whose tenant is listed.
 
-    A short list becomes an ``IN`` filter that Parquet evaluates in the scan
-    (and that prunes partitions of a partitioned source); a long list or a
-    DataFrame of tenants becomes a broadcast left-semi join, which is safe
-    because tenant lists are bounded by the catalog.
+    A list becomes an ``IN`` filter that Parquet evaluates in the scan (and that
+    prunes partitions of a partitioned source); a DataFrame of tenants becomes a
+    broadcast left-semi join, which is safe because the catalog bounds it.
     """
     if isinstance(tenants, DataFrame):
         return df.join(F.broadcast(tenants.select(F.col("schema_name").alias(column))),
                        column, "left_semi")
-    if len(tenants) <= MAX_TENANTS_IN_FILTER:
-        if not tenants:
-            return df.where(F.lit(False))
-        return df.where(F.col(column).isin(tenants))
-    spark = df.sparkSession
-    names = spark.createDataFrame([(t,) for t in tenants], f"`{column}` string")
-    return df.join(F.broadcast(names), column, "left_semi")
+    return df.where(F.col(column).isin(tenants)) if tenants else df.where(F.lit(False))
 
 
 def tenant_table_union(source, driving_table: str) -> DataFrame:
     """Rows of one tenant table whose schema is a discovered tenant, unchanged."""
     tenants = tenant_list(source.table(CATALOG), driving_table)
     return restrict_to_tenants(source.table(driving_table), tenants)
-
-
-def union_tenant_frames(frames: list[DataFrame]) -> DataFrame:
-    """Union per-tenant frames by column name (for sources read tenant by tenant)."""
-    if not frames:
-        raise ValueError("no frames to union")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def tag_tenant(df: DataFrame, tenant: str) -> DataFrame:
-    """Add the tenant's name as the first column ``schema_name``."""
-    return df.select(F.lit(tenant).alias("schema_name"), *df.columns)

@@ -45,7 +45,6 @@ class JdbcSource:
     properties: dict[str, str] = field(default_factory=dict)
     shared_schema: str = "public"
     rows_per_partition: int = 500_000
-    max_partitions: int = 64
     fetch_size: int = 10_000
     partition_columns: dict[str, str] = field(
         default_factory=lambda: dict(DEFAULT_PARTITION_COLUMNS))
@@ -80,7 +79,7 @@ class JdbcSource:
         if bounds is None:
             return self._reader().option("dbtable", relation).load()
         lo, hi, n = bounds
-        parts = max(1, min(self.max_partitions, -(-n // self.rows_per_partition)))
+        parts = max(1, -(-n // self.rows_per_partition))
         return (self._reader().option("dbtable", relation)
                 .option("partitionColumn", column).option("lowerBound", lo)
                 .option("upperBound", hi + 1).option("numPartitions", parts).load())

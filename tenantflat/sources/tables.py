@@ -23,16 +23,6 @@ PARTNER_LINKS = "intervention_partner_focal_points"
 TENANT_TABLES = (PARTNERS, STAFF, AGREEMENTS, INTERVENTIONS, AGENCY_LINKS, PARTNER_LINKS)
 ALL_TABLES = (CATALOG, USERS) + TENANT_TABLES
 
-# Stored column order of the programme-document table (the first column is the
-# tenant); positional binding relies on it.
-INTERVENTION_SOURCE_COLUMNS = (
-    "schema_name", "id", "created", "modified", "document_type", "number", "title",
-    "status", "start", "end", "submission_date", "submission_date_prc", "review_date_prc",
-    "prc_review_document", "signed_by_agency_date", "signed_by_partner_date",
-    "population_focus", "agreement_id", "partner_authorized_officer_signatory_id",
-    "agency_signatory_id", "signed_pd_document", "country_programme_id", "contingency_pd",
-    "metadata",
-)
 
 
 @dataclass

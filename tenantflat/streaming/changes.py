@@ -50,12 +50,12 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
     stored = (warehouse.read(contract).where(F.col("schema_name").isin(batch_tenants))
               .select("schema_name", F.col(entity).alias("id"), F.col("modified").alias("_stored"))
               .join(latest.select("schema_name", "id"), ["schema_name", "id"], "left_semi")
-              .groupBy("schema_name", "id").agg(F.max("_stored").alias("_stored")))
+              .groupBy("schema_name", "id").agg(F.max("_stored").alias("_stored"), F.lit(True).alias("_known")))
     winners = (latest.join(stored, ["schema_name", "id"], "left")
-               .where(F.col("_stored").isNull()
+               .where(F.col("_known").isNull()
                       | (F.coalesce(F.col("modified"), _oldest())
                          > F.coalesce(F.col("_stored"), _oldest())))
-               .drop("_stored"))
+               .drop("_stored", "_known"))
     # Materialize the winners once: they feed the rows and the replaced keys.
     winners = winners.checkpoint()
     frames = {name: source.table(name) for name in LOOKUP_TABLES}
@@ -68,7 +68,7 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
 
 def _change_stream(spark: SparkSession, source_root: str, contract: Contract,
                    driving_table: str, build, run_root: str | None,
-                   warehouse_root: str | None, max_files_per_trigger: int) -> DataFrame:
+                   warehouse_root: str | None, max_files_per_trigger: int | None) -> DataFrame:
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
     run = run_root or new_run_dir(spark, f"{contract.name}-stream")
@@ -88,7 +88,7 @@ def _change_stream(spark: SparkSession, source_root: str, contract: Contract,
 
 def intervention_change_stream(spark: SparkSession, source_root: str,
                                run_root: str | None = None, warehouse_root: str | None = None,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the flat intervention table from the programme-document stream."""
     return _change_stream(spark, source_root, INTERVENTION, INTERVENTIONS, intervention_rows,
                           run_root, warehouse_root, max_files_per_trigger)
@@ -96,7 +96,7 @@ def intervention_change_stream(spark: SparkSession, source_root: str,
 
 def agreement_change_stream(spark: SparkSession, source_root: str,
                             run_root: str | None = None, warehouse_root: str | None = None,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the flat agreement table from the agreement stream."""
     return _change_stream(spark, source_root, AGREEMENT, AGREEMENTS, agreement_rows,
                           run_root, warehouse_root, max_files_per_trigger)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tenantflat.functions.temporal import utc_day
 from tenantflat.session import new_run_dir
-from tenantflat.sources.tables import AGENCY_LINKS, INTERVENTIONS, PARTNER_LINKS
+from tenantflat.sources.tables import AGENCY_LINKS, INTERVENTIONS, PARTNER_LINKS, as_source
 from tenantflat.streaming.runner import batch_writer, read_batches, run_available
 from tenantflat.streaming.sources import stream_table
 
@@ -26,7 +27,7 @@ DAILY_SCHEMA = T.StructType([
 
 def focal_link_stream_counts(spark: SparkSession, source_root: str,
                              run_root: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running link counts and distinct members per document from both link streams.
 
     Each micro-batch is pre-aggregated to (document, kind, member) counts and
@@ -59,16 +60,21 @@ def focal_link_stream_counts(spark: SparkSession, source_root: str,
 
 
 def tenant_daily_created_stream(spark: SparkSession, source_root: str,
-                                run_root: str | None = None, lateness: str = "5500 days",
-                                max_files_per_trigger: int = 1) -> DataFrame:
+                                run_root: str | None = None, lateness: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Documents per tenant and UTC day of creation, from the document stream.
 
-    A watermark on ``created`` bounds the windowed state by ``lateness``; the
-    default covers the whole history, so rows arriving late are counted.
+    A watermark on ``created`` bounds the windowed state by ``lateness``.  By
+    default, that is the span of ``created`` in the rows present at the start,
+    so a row is counted however late it arrives.  Documents without ``created`` have no day.
     Updated window counts are stored per micro-batch; counts only grow, so
     the final count of a day is its largest stored value.
     """
     run = run_root or new_run_dir(spark, "daily-created")
+    if lateness is None:
+        ends = as_source(spark, source_root).table(INTERVENTIONS).agg(
+            F.unix_seconds(F.min("created")).alias("first"), F.unix_seconds(F.max("created")).alias("last")).first()
+        lateness = f"{(ends.last - ends.first) // 86400 + 2 if ends.first is not None else 1} days"
     docs = stream_table(spark, source_root, INTERVENTIONS, max_files_per_trigger).where(
         F.col("created").isNotNull())
     counts = (docs.withWatermark("created", lateness)
@@ -77,7 +83,7 @@ def tenant_daily_created_stream(spark: SparkSession, source_root: str,
     store = batch_writer(run)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store(batch.select("schema_name", F.to_date(F.col("w.start")).alias("day"),
+        store(batch.select("schema_name", utc_day(F.col("w.start")).alias("day"),
                            "documents"), batch_id)
 
     run_available(counts, run, handle, output_mode="update")

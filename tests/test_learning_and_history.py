@@ -23,16 +23,6 @@ def test_signing_delay_predicts_every_unsigned_document(spark, sf01):
     assert got.select("schema_name", "intervention_id").distinct().count() == rows[0][0]
 
 
-def test_rating_classifier_flags_unassessed_partners(spark, sf01):
-    got = learning.partner_rating_classifier(spark, sf01)
-    _, rows = duckdb_rows("SELECT count(*) FROM partner_orgs WHERE rating IS NULL "
-                          "OR last_assessment_date IS NULL", sf01)
-    assert got.count() == rows[0][0]
-    _, labels = duckdb_rows("SELECT DISTINCT rating FROM partner_orgs WHERE rating IS NOT NULL", sf01)
-    assert {r.predicted_rating for r in got.collect()} <= {r for (r,) in labels}
-    assert got.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
-
-
 def test_rating_history_two_days(spark, sf01):
     partners = spark.read.parquet(f"{sf01}/partner_orgs.parquet")
     day1, day2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)

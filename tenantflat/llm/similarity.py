@@ -5,8 +5,8 @@ if their sets have a Jaccard similarity of at least 0.8.  The join is exact:
 
 1. Documents with equal sets fold into one *node* by a group-by.
 2. Similar sets share at least one of their first n - 0.8 n + 1 shingles under any
-   common order.  Nodes that do meet in a *cell*, named after the node with which
-   they share most.  Shingles that many nodes have come last in the order, so passages
+   common order.  Nodes that do meet in a *cell*, named after the smallest node that any of
+   them shares one with.  Shingles that many nodes have come last in the order, so passages
    found all over the corpus bring no cells together.
 3. Inside a cell, every set is a point: shingles are hashed into 256 groups
    and counted.  The summed minima of two points' coordinates bound the
@@ -249,8 +249,7 @@ def _band(size: Column) -> Column:
 
 def _cells(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     """Cells (cell, node, role) where similar nodes with a common first shingle meet."""
-    ties = shared.groupBy("node", "centre").agg(F.count(F.lit(1)).alias("n"))
-    homes = (ties.groupBy("node").agg(F.max(F.struct("n", "centre"))["centre"].alias("cell"))
+    homes = (shared.groupBy("node").agg(F.min("centre").alias("cell"))
              .join(sizes.select("node", _band(F.col("size")).alias("band")), "node"))
     placed = shared.select("shingle", "node").join(homes, "node")
     # Of two nodes that are at home in different cells, one visits the other, if their sizes allow.

@@ -19,6 +19,7 @@ rows for reporting.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
@@ -219,27 +220,32 @@ def conform(df: DataFrame, contract: Contract, guard: bool = True,
     return df.select(*out_cols)
 
 
+def broken_rules(fields: Iterable[Field]) -> Column:
+    """The rules that a row breaks: an array of (column_name, rule, value_length)."""
+    checks = [F.when(failed, F.struct(F.lit(f.name).alias("column_name"), F.lit(rule).alias("rule"),
+                                      length.alias("value_length")))
+              for f in fields for rule, failed, length in _rule_checks(f, F.col(f"`{f.name}`"))]
+    return F.filter(F.array(*checks), lambda c: c.isNotNull())
+
+
 def violations(df: DataFrame, contract: Contract) -> DataFrame:
     """One row per (tenant, entity id, column, rule) that breaks the contract.
 
     ``df`` holds the rows a load would write, before conforming.  Rows that
     repeat (fan-out copies) report once.
     """
-    checks = []
-    for f in contract.fields:
-        for rule, failed, length in _rule_checks(f, F.col(f"`{f.name}`")):
-            checks.append(F.when(failed, F.struct(F.lit(f.name).alias("column_name"),
-                                                  F.lit(rule).alias("rule"),
-                                                  length.alias("value_length"))))
-    found = F.filter(F.array(*checks), lambda c: c.isNotNull())
+    return distinct_violations(violation_rows(df, contract, broken_rules(contract.fields)))
+
+
+def violation_rows(df: DataFrame, contract: Contract, broken: Column) -> DataFrame:
+    """A row for each entry of ``broken`` in the rows of ``df``."""
     return (df
             .select(F.lit(contract.name).alias("target_table"),
                     F.col("schema_name"),
                     F.col(f"`{contract.entity_id}`").cast("bigint").alias("entity_id"),
-                    F.explode(found).alias("v"))
+                    F.explode(broken).alias("v"))
             .select("target_table", "schema_name", "entity_id",
-                    "v.column_name", "v.rule", "v.value_length")
-            .transform(distinct_violations))
+                    "v.column_name", "v.rule", "v.value_length"))
 
 
 def distinct_violations(found: DataFrame) -> DataFrame:

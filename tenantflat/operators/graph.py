@@ -25,11 +25,20 @@ from pyspark.sql import DataFrame, functions as F
 from tenantflat.session import ensure_checkpoint_dir
 
 
+def _join_minima(rows: DataFrame, minima: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` to an aggregate over the same keys.
+
+    The aggregate is dealt out anew.  Otherwise the join would take over its partitioning,
+    and adaptive execution could not split a node or group that has very many rows.
+    """
+    return rows.join(minima.hint("rebalance"), keys)
+
+
 def star_edges(memberships: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges (src, dst) linking each member of a group to its smallest member."""
     group = list(group)
     mins = memberships.groupBy(*group).agg(F.min(node).alias("_root"))
-    return (memberships.join(mins, group)
+    return (_join_minima(memberships, mins, group)
             .select(F.col(node).alias("src"), F.col("_root").alias("dst"))
             .where(F.col("src") != F.col("dst")))
 
@@ -44,13 +53,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (both.join(mins, "u").where(F.col("v") > F.col("u"))
+    return (_join_minima(both, mins, ["u"]).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     mins = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    leaves = (edges.join(mins, "src").where(F.col("dst") != F.col("m"))
+    leaves = (_join_minima(edges, mins, ["src"]).where(F.col("dst") != F.col("m"))
               .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
     return leaves.unionByName(mins.select("src", F.col("m").alias("dst"))).distinct()
 

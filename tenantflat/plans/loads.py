@@ -66,11 +66,16 @@ def partner_rows(source, tenants: list[str]) -> DataFrame:
         json_text(F.col("hact_values")).alias("hact_values"))
 
 
-def agreement_rows(source, tenants: list[str]) -> DataFrame:
-    """Agreements with partner, agency signer and partner manager attributes."""
-    agreements = restrict_to_tenants(source.table(AGREEMENTS), tenants).select(
+def agreement_documents(source, tenants: list[str]) -> DataFrame:
+    """Agreements with their own columns only."""
+    return restrict_to_tenants(source.table(AGREEMENTS), tenants).select(
         "schema_name", F.col("id").alias("agreement_id"),
         *[_c(c) for c in AGREEMENT_OWN_COLUMNS])
+
+
+def agreement_rows(source, tenants: list[str]) -> DataFrame:
+    """Agreements with partner, agency signer and partner manager attributes."""
+    agreements = agreement_documents(source, tenants)
     partners = restrict_to_tenants(source.table(PARTNERS), tenants)
     staff = restrict_to_tenants(source.table(STAFF), tenants)
     users = source.table(USERS)
@@ -81,7 +86,7 @@ def agreement_rows(source, tenants: list[str]) -> DataFrame:
 
 
 def intervention_documents(source, tenants: list[str], strict_json: bool = False) -> DataFrame:
-    """One row per programme document with its own columns and both signatories.
+    """One row per programme document with its own columns.
 
     Unparseable metadata is kept as it is for the contract check to report,
     or, with ``strict_json``, fails the job here, once per document.
@@ -93,10 +98,14 @@ def intervention_documents(source, tenants: list[str], strict_json: bool = False
             F.lit(" id "), F.col("id").cast("string"), F.lit(": metadata:bad_json"))))
     else:
         metadata = F.coalesce(normalized, F.col("metadata"))
-    docs = restrict_to_tenants(source.table(INTERVENTIONS), tenants).select(
+    return restrict_to_tenants(source.table(INTERVENTIONS), tenants).select(
         "schema_name", F.col("id").alias("intervention_id"),
         *[_c(c) for c in INTERVENTION_OWN_COLUMNS if c != "metadata"],
         metadata.cast("string").alias("metadata"))
+
+
+def with_signatories(docs: DataFrame, source, tenants: list[str]) -> DataFrame:
+    """Programme documents with the attributes of both signatories."""
     staff = restrict_to_tenants(source.table(STAFF), tenants)
     users = source.table(USERS)
     docs = lookup(docs, users, "agency_signatory_id", "agency_signatory_", USER_ATTRS,
@@ -126,7 +135,7 @@ def focal_point_links(source, tenants: list[str]) -> tuple[DataFrame, DataFrame]
 def intervention_rows(source, tenants: list[str],
                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Documents times their agency and partner focal points (max(1,m) x max(1,n))."""
-    docs = intervention_documents(source, tenants, strict_json=True)
+    docs = with_signatories(intervention_documents(source, tenants, strict_json=True), source, tenants)
     agency, partner = focal_point_links(source, tenants)
     stored = [restrict_to_tenants(source.table(name), tenants) for name in (AGENCY_LINKS, PARTNER_LINKS)]
     return multiply_links(docs, ["schema_name", "intervention_id"], agency, partner,
@@ -185,13 +194,12 @@ def run_load(spark: SparkSession, source, warehouse: Warehouse, name: str,
     gaps = missing_tables(catalog, load.driving_table, discovered)
     if gaps:
         raise ValueError(f"{name}: missing lookup tables {gaps}")
-    with_rows = [r.schema_name for r in
-                 restrict_to_tenants(source.table(load.driving_table), discovered)
-                 .select("schema_name").distinct().collect()]
+    entities = source.table(load.driving_table).select(
+        "schema_name", F.col("id").alias(load.contract.entity_id))
     rows = load.build(source, discovered, **options)
-    warehouse.refresh_tenants(rows, load.contract, discovered, tenants_with_rows=with_rows,
-                              prechecked_json=load.prechecked_json)
-    return LoadResult(name, discovered, sorted(with_rows))
+    with_rows = warehouse.refresh_tenants(rows, load.contract, discovered, entities=entities,
+                                          prechecked_json=load.prechecked_json)
+    return LoadResult(name, discovered, with_rows)
 
 
 def _warehouse(spark: SparkSession, warehouse_root: str | None) -> Warehouse:

@@ -43,11 +43,8 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
                    batch: DataFrame, batch_id: int, staging_root: str) -> None:
     entity = contract.entity_id
     latest = newest_versions(batch).checkpoint()
-    # Only the partitions of tenants present in the batch are read back.
-    batch_tenants = [r[0] for r in latest.select("schema_name").distinct().collect()]
-    if not batch_tenants:
-        return
-    stored = (warehouse.read(contract).where(F.col("schema_name").isin(batch_tenants))
+    # Only partitions that may hold an entity of the batch are read back.
+    stored = (warehouse.read_near(contract, latest.select("schema_name", F.col("id").alias(entity)))
               .select("schema_name", F.col(entity).alias("id"), F.col("modified").alias("_stored"))
               .join(latest.select("schema_name", "id"), ["schema_name", "id"], "left_semi")
               .groupBy("schema_name", "id").agg(F.max("_stored").alias("_stored"), F.lit(True).alias("_known")))
@@ -62,8 +59,7 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
     frames[driving_table] = winners
     rows = build(FrameSource(frames), tenants)
     replaced = winners.select("schema_name", F.col("id").alias(entity))
-    warehouse.replace_entities(rows, contract, ["schema_name", entity], replaced,
-                               f"{staging_root}/batch_{batch_id}")
+    warehouse.replace_entities(rows, contract, replaced, f"{staging_root}/batch_{batch_id}")
 
 
 def _change_stream(spark: SparkSession, source_root: str, contract: Contract,

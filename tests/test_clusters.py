@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tenantflat.operators.graph import connected_components
+from tenantflat.operators.graph import connected_components, star_edges
 from tenantflat.plans import clusters
 from compare import duckdb_rows
 
@@ -35,6 +35,26 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert all(got[1000 + i] == 1000 for i in range(50))
 
 
+def test_a_giant_group_is_split_over_tasks(spark):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        members = spark.range(200_000, numPartitions=8).select(
+            F.when(F.col("id") < 150_000, -1).otherwise(F.col("id") % 1000).alias("team"), F.col("id").alias("node"))
+        edges = star_edges(members, ["team"], "node")
+        assert len(edges.collect()) == 200_000 - 1001
+        assert "skew=true" in edges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_partner_clusters_match_union_find(spark, sf01):
     _, rows = duckdb_rows("SELECT schema_name, id, vendor_number, email FROM partner_orgs", sf01)
     uf = UnionFind()

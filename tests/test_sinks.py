@@ -4,16 +4,20 @@ All names and values below are made up for the tests.
 """
 
 import datetime as dt
+import pathlib
 import tempfile
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F, types as T
 
 from tenantflat.operators.contracts import (AGREEMENT, INTERVENTION, PARTNER_ORGANIZATION, conform,
                                             violations)
+from tenantflat.plans import loads, merges, preflight
 from tenantflat.plans.loads import run_load
 from tenantflat.sinks.warehouse import Warehouse
-from tenantflat.sources.tables import FrameSource
+from tenantflat.sources.catalog import tenant_list
+from tenantflat.sources.tables import FrameSource, ParquetSource
 
 USERS = [(1, "u1", "Ann", "Lee", "ann@x.org", True, dt.datetime(2020, 1, 1), None)]
 USERS_SCHEMA = ("id bigint, username string, first_name string, last_name string, email string, "
@@ -180,3 +184,90 @@ def test_bad_metadata_fails_intervention_load(spark, sf001):
     with pytest.raises(Exception, match="metadata:bad_json"):
         run_load(spark, FrameSource(frames), wh, "intervention")
     assert wh.read(INTERVENTION).count() == 0
+
+
+def files(warehouse, contract):
+    """Data files with the time of their last change."""
+    root = pathlib.Path(warehouse.location(contract))
+    return {str(p.relative_to(root)): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+
+
+def test_merge_writes_only_id_ranges_with_changes(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), ids_per_range=10)
+    rows = [partner(t, i, f"P{i}") for t in ("a", "b", "o'hara") for i in range(1, 40)]
+    run_load(spark, source(spark, rows), warehouse, "partner_organization")
+    before = files(warehouse, PARTNER_ORGANIZATION)
+    # One partner renamed, one added to a new range, a whole range gone.
+    changed = [r for r in rows if not (r[0] == "b" and r[1] >= 30)]
+    changed[0] = partner("a", 1, "renamed")
+    changed.append(partner("o'hara", 77, "new"))
+    counts = merges.upsert_partners(spark, source(spark, changed), warehouse)
+    assert (counts.inserted, counts.updated, counts.deleted) == (1, 1, 10)
+    got = {(r.schema_name, r.partner_organization_id, r.name)
+           for r in warehouse.read(PARTNER_ORGANIZATION).collect()}
+    assert got == {(r[0], r[1], r[3]) for r in changed}
+    after = files(warehouse, PARTNER_ORGANIZATION)
+    touched = {name.rsplit("/", 1)[0] for name, _ in set(before.items()) ^ set(after.items())}
+    assert {unquote(t) for t in touched} == {
+        "schema_name=a/id_range=0", "schema_name=b/id_range=3", "schema_name=o'hara/id_range=7"}
+    # Merging the same rows again writes nothing, and both merges are on record.
+    merges.upsert_partners(spark, source(spark, changed), warehouse)
+    assert files(warehouse, PARTNER_ORGANIZATION) == after
+    log = merges.partner_merges(spark, warehouse).orderBy("merged_at").collect()
+    assert [(r.inserted, r.updated, r.deleted) for r in log] == [(1, 1, 10), (0, 0, 0)]
+
+
+def test_refresh_clears_id_ranges_without_rows(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), ids_per_range=10)
+    run_load(spark, source(spark, [partner("a", i, "P") for i in (1, 11, 21)] + [partner("b", 1, "Q")]),
+             warehouse, "partner_organization")
+    run_load(spark, source(spark, [partner("a", 11, "P")]), warehouse, "partner_organization")
+    assert [tuple(r)[:2] for r in warehouse.read(PARTNER_ORGANIZATION).collect()] == [("a", 11)]
+
+
+def test_one_tenant_is_refreshed_among_others(spark, warehouse):
+    run_load(spark, source(spark, [partner("a", 1, "old"), partner("b", 1, "old")]), warehouse,
+             "partner_organization")
+    new = source(spark, [partner("a", 1, "new"), partner("b", 1, "new")])
+    run_load(spark, new, warehouse, "partner_organization", tenants=["b", "unknown"])
+    assert {(r.schema_name, r.name) for r in warehouse.read(PARTNER_ORGANIZATION).collect()} == {
+        ("a", "old"), ("b", "new")}
+
+
+def test_nightly_refresh_goes_on_after_a_failed_load(spark, warehouse):
+    good = source(spark, [partner("a", 1, "P")], [agreement("a", 1, 1)])
+    run_load(spark, good, warehouse, "partner_organization")
+    # Made-up city that is too long for the partner table.
+    bad = source(spark, [partner("a", 1, "renamed", city="x" * 33)], [agreement("a", 1, 1), agreement("a", 2, 1)])
+    with pytest.raises(RuntimeError, match="partner_organization"):
+        loads.nightly_warehouse_refresh(spark, bad, warehouse.root)
+    assert [r.name for r in warehouse.read(PARTNER_ORGANIZATION).collect()] == ["P"]
+    assert warehouse.read(AGREEMENT).count() == 2
+
+
+def test_violation_report_finds_what_the_loads_would_write(spark, sf001):
+    base = ParquetSource(spark, sf001)
+    # Made-up values that are too long, for some users, staff, partners and agreements.
+    long = {"app_users": "first_name", "partner_staff": "phone", "partner_orgs": "name",
+            "partner_agreements": "agreement_number"}
+    frames = {n: base.table(n) for n in ("schema_catalog", "interventions", "intervention_agency_focal_points",
+                                         "intervention_partner_focal_points", *long)}
+    for name, column in long.items():
+        frames[name] = frames[name].withColumn(column, F.when(
+            F.pmod("id", F.lit(3)) == 0, F.repeat(F.lit("x"), F.lit(300) + F.pmod("id", F.lit(5)))).otherwise(F.col(column)))
+    src = FrameSource(frames)
+    want = set()
+    for load in loads.LOADS.values():
+        tenants = tenant_list(src.table("schema_catalog"), load.driving_table)
+        want |= {tuple(r) for r in violations(load.build(src, tenants), load.contract).collect()}
+    got = [tuple(r) for r in preflight.contract_violation_report(spark, src).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert {r[0] for r in want} == {"partner_organization", "agreement", "intervention"}
+
+
+def test_stored_watermark_is_used_by_the_next_merge(spark, sf001, warehouse):
+    first = merges.merge_modified_interventions(spark, sf001, warehouse)
+    rows = warehouse.read(INTERVENTION).count()
+    assert merges.stored_watermark(spark, warehouse) == first
+    assert merges.merge_modified_interventions(spark, sf001, warehouse) == first
+    assert warehouse.read(INTERVENTION).count() == rows > 0

@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that only a new Spark context takes: checkpoints of earlier rounds are deleted
+# once nothing refers to them.
+CONTEXT_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(app_name: str = "tenantflat", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -33,7 +37,7 @@ def build_session(app_name: str = "tenantflat", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in {**CONTEXT_CONF, **RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -1,13 +1,11 @@
 """Remove blocks of lines that occur in more than one place of a corpus.
 
-A text is cut into chunks of whole lines where its content says so: a chunk
-ends after two lines whose joint hash is a multiple of ``LINES``, so the same block is
-cut in the same places whatever stands before it.  A chunk of two or more lines
-that is found again, in another document or further down, goes; its first
-occurrence (the smallest doc_id, then the highest place in the text) stays.
+A block is two or more lines that follow one another.  Every two neighbouring lines are
+compared with all others, so a repeated block is found whole, however short it is and
+whatever stands around it.  Its first occurrence (the smallest doc_id, then the highest
+place in the text) stays.  Where blocks overlap, each line stays at its first place.
 
-Chunks are compared in two steps, so that only repeated ones are shuffled with their
-text: by hash, and then byte by byte, by grouping on the text itself.
+Two neighbours are compared by the SHA-256 of their text, so no text is shuffled to find them.
 """
 
 from __future__ import annotations
@@ -17,63 +15,47 @@ from pyspark.sql import DataFrame, functions as F
 from tenantflat.llm.membership import mark_members, possible_members
 from tenantflat.llm.storage import stored
 
-LINES = 3
 
-
-def _chunks(texts: DataFrame, lines: int) -> DataFrame:
-    """One row for each chunk: doc_id, tag, position, chunk and n_lines."""
+def _pairs(texts: DataFrame) -> DataFrame:
+    """One row for each line that has a next one: doc_id, tag, position and the digest of both."""
     split = texts.where("text is not null").select("doc_id", "tag", F.split("text", "\n").alias("lines"))
-    hashed = split.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    others = F.size("lines") - 1
+    digests = F.zip_with(F.slice("lines", F.lit(1), others), F.slice("lines", F.lit(2), others),
+                         lambda line, after: F.unhex(F.sha2(F.concat(line, F.lit("\n"), after), 256)))
+    return split.select("doc_id", "tag", F.posexplode(digests).alias("position", "digest"))
 
-    def ends_before(at):
-        return F.pmod(F.xxhash64(F.get("hashes", at - 2), F.get("hashes", at - 1)), F.lit(lines)) == 0
 
-    count = F.size("lines")
-    inner = F.when(count > 1, F.filter(F.sequence(F.lit(1), count - 1), ends_before)).otherwise(
-        F.array().cast("array<int>"))
-    cut = hashed.select("doc_id", "tag", "lines", F.concat(F.array(F.lit(0)), inner, F.array(count)).alias("cuts"))
-    # Exploded before chunks are put together, so each is made once.
-    placed = cut.select("doc_id", "tag", "lines", F.explode(F.arrays_zip(
-        F.slice("cuts", F.lit(1), F.size("cuts") - 1).alias("start"),
-        F.slice("cuts", F.lit(2), F.size("cuts") - 1).alias("end"))).alias("at"))
-    size = F.col("at.end") - F.col("at.start")
-    return placed.select("doc_id", "tag", F.col("at.start").alias("position"),
-                         F.array_join(F.slice("lines", F.col("at.start") + 1, size), "\n").alias("chunk"),
-                         size.alias("n_lines"))
+def _without_pairs(documents: DataFrame) -> DataFrame:
+    """``text`` without the two lines at each place in ``_pairs``, which ascend."""
+    split = documents.withColumn("_lines", F.split("text", "\n"))
+    gaps = F.zip_with(F.concat(F.array(F.lit(0)), F.transform("_pairs", lambda at: at + 2)),
+                      F.concat("_pairs", F.array(F.size("_lines"))),
+                      lambda start, end: F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0))))
+    return split.withColumn("text", F.when(F.col("_pairs").isNull(), F.col("text")).otherwise(
+        F.array_join(F.flatten(gaps), "\n")))
 
 
-def remove_repeated_lines(documents: DataFrame, lines: int = LINES) -> DataFrame:
-    """``documents`` with repeated chunks cut from ``text``; all columns and rows stay.
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` with repeated blocks cut from ``text``; all columns and rows stay.
 
-    ``lines`` is the mean number of lines in a chunk.  A text of which all goes
-    becomes empty.  Null texts stay null.  Rows without a doc_id lose nothing.  Rows that
-    share doc_id and text count as one, and all keep what this one keeps.
+    A text of which all goes becomes empty.  Null texts stay null.  Rows without a doc_id
+    lose nothing.  Rows that share doc_id and text count as one, and all keep what this one keeps.
     """
     tag = F.xxhash64("text")
-    texts = documents.select("doc_id", "text", tag.alias("tag")).where("doc_id is not null")
-    chunks = _chunks(texts, lines)
-    blocks = chunks.where("n_lines > 1").withColumn("hash", F.xxhash64("chunk"))
-    repeated = stored(blocks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
-    place = F.struct("doc_id", "tag", "position")
-    again = stored(possible_members(blocks, repeated, ["hash"]).join(repeated, "hash")
-                   .select("hash", "chunk", place.alias("place")))
-    firsts = again.groupBy("hash", "chunk").agg(F.min("place").alias("first"))
-    gone = stored(again.join(firsts, ["hash", "chunk"]).where("place != first").select("place.*").distinct())
-
-    key = ["doc_id", "tag"]
-    left = (possible_members(texts, gone, key)
-            .transform(lambda some: _chunks(some, lines))
-            .join(gone, [*key, "position"], "left_anti")
-            .groupBy(*key).agg(F.array_join(F.transform(
-                F.array_sort(F.collect_set(F.struct("position", "chunk"))), lambda x: x["chunk"]), "\n")
-                .alias("_left")))
-    marked = mark_members(documents.withColumn("_tag", tag).withColumn("_id", F.col("doc_id")),
-                          gone.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")),
-                          ["_id", "_tag"], "_cut")
+    pairs = _pairs(documents.select("doc_id", "text", tag.alias("tag")).where("doc_id is not null"))
+    repeated = stored(pairs.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"))
+    again = stored(possible_members(pairs, repeated, ["digest"])
+                   .select("digest", F.struct("doc_id", "tag", "position").alias("place")))
+    firsts = again.groupBy("digest").agg(F.min("place").alias("first"))
+    # Of three equal lines, the last two overlap the first two and are no second block.
+    overlaps = ((F.col("place.doc_id") == F.col("first.doc_id")) & (F.col("place.tag") == F.col("first.tag"))
+                & (F.col("place.position") < F.col("first.position") + 2))
+    gone = stored(again.join(firsts, "digest").where(~overlaps)
+                  .groupBy(F.col("place.doc_id").alias("_id"), F.col("place.tag").alias("_tag"))
+                  .agg(F.array_sort(F.collect_set("place.position")).alias("_pairs")))
+
+    key = ["_id", "_tag"]
+    marked = mark_members(documents.withColumn("_tag", tag).withColumn("_id", F.col("doc_id")), gone, key, "_cut")
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    cut = marked.where("_cut").join(left.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), "_left"),
-                                    ["_id", "_tag"], "left")
-    text = F.when(F.col("text").isNull() | F.col("_id").isNull(), F.col("text")).otherwise(
-        F.coalesce("_left", F.lit("")))
-    return marked.where("not _cut").select(*columns).unionByName(
-        cut.withColumn("text", text).select(*columns))
+    cut = _without_pairs(marked.where("_cut").join(gone, key, "left"))
+    return marked.where("not _cut").select(*columns).unionByName(cut.select(*columns))

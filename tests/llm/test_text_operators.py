@@ -207,6 +207,23 @@ def test_repeated_lines(spark, nothing):
     assert lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_every_repeated_block_goes_whole(spark):
+    draw = random.Random(8)
+    texts = [[f"line {draw.randrange(60)}" for _ in range(draw.randrange(1, 12))] for _ in range(120)]
+    texts += [["twice"] * 3, ["again"] * 5, texts[0] + ["", ""], texts[1]]
+    first, want = {}, {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for at, pair in enumerate(zip(text, text[1:])):
+            doc, place = first.setdefault(pair, (i, at))
+            if doc != i or at - place > 1:
+                gone |= {at, at + 1}
+        want[i] = "\n".join(line for at, line in enumerate(text) if at not in gone)
+    documents = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(documents).collect()} == want
+    assert want[120] == "twice\ntwice\ntwice" and want[121] == "again\nagain"
+
+
 @pytest.mark.parametrize("text, licence", [
     ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
     ("LICENCED UNDER the apache licence v2", "Apache-2.0"),

@@ -356,3 +356,13 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert not found & {r.doc_id for r in labels if r.toxic}
     good = {r.doc_id for r in labels if r.quality and not r.toxic}
     assert len(found & good) > 0.85 * len(good)
+
+
+def test_pipeline_drops_copies_of_many_lines(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    texts = ["\n".join(" ".join(made_up(50 * i + j, 12)) for j in range(2 + i)) for i in range(20)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts * 3)],
+                                 "doc_id long, text string, n_chars long")
+    for stage in (pipeline.new_lines, pipeline.one_of_each_group):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == dict(enumerate(texts))

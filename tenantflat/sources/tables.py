@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CATALOG = "schema_catalog"
 USERS = "app_users"
 PARTNERS = "partner_orgs"
+SNAPSHOTS = "partner_snapshots"
 STAFF = "partner_staff"
 AGREEMENTS = "partner_agreements"
 INTERVENTIONS = "interventions"

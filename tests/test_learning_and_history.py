@@ -51,3 +51,25 @@ def test_rating_history_two_days(spark, sf01):
     again = merges.apply_rating_snapshot(spark.createDataFrame(second, merges.HISTORY_SCHEMA),
                                          second_snap, day2).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_rating_history_covers_all_days(spark, sf01):
+    days, seen = {}, {}
+    for r in spark.read.parquet(f"{sf01}/partner_snapshots.parquet").collect():
+        days.setdefault(r.schema_name, set()).add(r.snapshot_date)
+        seen[r.schema_name, r.partner_id, r.snapshot_date] = (r.rating, r.type_of_assessment, r.last_assessment_date)
+    want = []
+    for tenant, partner in {key[:2] for key in seen}:
+        version = None
+        for day in sorted(days[tenant]):
+            state = seen.get((tenant, partner, day))
+            if version and version[0] != state:
+                want.append((tenant, partner, *version[0], version[1], day - dt.timedelta(1), False))
+                version = None
+            if state and not version:
+                version = state, day
+        if version:
+            want.append((tenant, partner, *version[0], version[1], None, True))
+    got = merges.partner_rating_history(spark, sf01).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert len({r[:2] for r in want if not r[-1]}) > 10

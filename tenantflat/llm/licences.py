@@ -4,11 +4,17 @@ A notice comes in many spellings that mean the same.  The canonical text has low
 with single spaces between them, no punctuation, no copyright lines, and one
 spelling for equivalent words and version numbers.  Its SHA-256 is looked up among the
 digests of known notices with a hash join: a text is a notice as a whole or
-not at all.  Documents are looked up whole, and so is each of their lines.
+not at all.  Documents are looked up whole, and so is each of their paragraphs and lines.
+
+Full texts of long licences lie in ``notices``, each with its title in the first paragraph.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # SPDX identifiers, and names by which notices call the licence.
@@ -33,7 +39,7 @@ PHRASES = ["{}", "Licensed under {}", "Released under {}", "Distributed under {}
            "This work is licensed under {}", "This file is licensed under {}",
            "This software is released under {}", "This project is licensed under {}"]
 
-# Full texts of short licences.
+# Full texts of short licences, without titles.
 FULL_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -43,25 +49,76 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
+LONG_TEXTS = Path(__file__).with_name("notices")
+
+# At the top of source files; the first paragraph is enough to know it by.
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
 
-_PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r©“”‘’–—"
-# Not every line that begins with the word: licences that are wrapped may have such lines too.
-_COPYRIGHT_LINE = r"^\W*(copyright\b.*(\(c\)|©|\d{4})|\(c\) |©|all rights reserved\W*$)"
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
+
+_PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r\f©“”‘’–—"
+# Not every line that begins with the word or with (c): wrapped lines and clauses of licences may do so too.
+_COPYRIGHT_LINE = r"^\W*(copyright\b.*(\(c\)|©|\d{4}|yyyy)|\(c\) (.*\d{4}|(\S+ +){0,4}\S+ *$)|©|all rights reserved\W*$)"
+
+
+def _short_files(licence: str, text: str) -> Iterator[str]:
+    """A short licence with each of its usual titles and with none, its clauses numbered or not."""
+    names = [name.removeprefix("the ") for name in LICENCES[licence] if name.endswith("License")]
+    titles = [f"{the}{name}{short}\n" for name in names for the in ("", "the ") for short in ("", f" ({licence})")]
+    for clauses in dict.fromkeys([text, re.sub(r"(?m)^\d\. ", "", text)]):
+        yield from (title + clauses for title in ["", *titles])
+
+
+def _long_files(text: str) -> Iterator[str]:
+    """A long licence with all, some or no lines of its title, and with or without what follows its terms."""
+    title, body = text.split("\n\n", 1)
+    terms, end, _ = body.partition("END OF TERMS AND CONDITIONS")
+    lines = title.split("\n")
+    for start in range(len(lines) + 1):
+        for rest in dict.fromkeys([body, terms + end, terms]):
+            yield "\n".join([*lines[start:], rest])
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) for the usual forms of complete licence files."""
+    short = [(licence, form) for licence, text in FULL_TEXTS.items() for form in _short_files(licence, text)]
+    return short + [(path.stem, form) for path in sorted(LONG_TEXTS.glob("*.txt"))
+                    for form in _long_files(path.read_text(encoding="utf-8"))]
 
 
 def known_notices() -> list[tuple[str, str]]:
-    """(licence, notice) for every phrase with every name, SPDX tags and full texts."""
+    """(licence, notice) for every phrase with every name, SPDX tags, full texts and file headers."""
     short = [(licence, phrase.format(name)) for licence, names in LICENCES.items()
              for name in [*names, licence] for phrase in PHRASES]
     tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in LICENCES]
-    return short + tags + list(FULL_TEXTS.items())
+    headers = [("Apache-2.0", APACHE_HEADER), ("Apache-2.0", APACHE_HEADER.split("\n")[0])]
+    return short + tags + full_texts() + headers
 
 
 def _canonical_line(line: Column) -> Column:
     words = F.translate(F.lower(line), _PUNCTUATION, " " * len(_PUNCTUATION))
     words = F.replace(words, F.lit("licence"), F.lit("license"))
     words = F.replace(words, F.lit("licenced"), F.lit("licensed"))
+    words = F.replace(words, F.lit("https "), F.lit("http "))
     words = F.regexp_replace(words, r"\b(version |v)(?=\d)|(?<=\d) 0\b|(?<=gpl)v(?=\d)", " ")
     return F.trim(F.regexp_replace(words, " {2,}", " "))
 
@@ -76,6 +133,17 @@ def _whole(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
+def _paragraphs(lines: Column) -> Column:
+    """(line, text) of each run of two or more lines between empty ones; ``line`` counts from 1."""
+    starts = F.filter(F.transform(lines, lambda line, i: F.when(
+        (line != "") & ((i == 0) | (F.get(lines, i - 1) == "")), i + 1)), lambda i: i.isNotNull())
+    texts = F.split(F.trim(F.array_join(lines, "\n"), F.lit("\n")), "\n{2,}")
+    runs = F.zip_with(starts, texts, lambda line, text: F.struct(line.alias("line"), text.alias("text")))
+    return F.transform(F.filter(runs, lambda run: run["line"].isNotNull() & run["text"].contains("\n")),
+                       lambda run: F.struct(run["line"].alias("line"),
+                                            F.translate(run["text"], "\n", " ").alias("text")))
+
+
 def notice_digests(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """digest and licence of each notice; the first licence wins where two share a text."""
     ranked = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "rank int, licence string, text string")
@@ -87,13 +155,18 @@ def notice_digests(spark: SparkSession, notices: list[tuple[str, str]]) -> DataF
 def find_licences(documents: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Every notice in ``documents``: doc_id, line, licence and digest.
 
-    ``line`` counts from 1; 0 stands for a document that is a notice as a whole.  Null
-    and empty texts have none; repeated rows repeat their notices.  ``notices``
-    is a short list, so its digests are always broadcast.
+    ``line`` counts from 1, and is the first of a paragraph; 0 stands for a document that is a
+    notice as a whole.  Null and empty texts have none; repeated rows repeat their notices.
+    ``notices`` is a short list, so its digests are always broadcast.
     """
     known = notice_digests(documents.sparkSession, notices or known_notices())
     lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    texts = lines.select("doc_id", F.posexplode(F.concat(F.array(_whole(F.col("lines"))), F.col("lines")))
-                         .alias("line", "text")).where("text != ''")
-    return (texts.select("doc_id", "line", F.sha2("text", 256).alias("digest"))
+    texts = lines.select("doc_id", _whole(F.col("lines")).alias("whole"), "lines",
+                         _paragraphs(F.col("lines")).alias("paragraphs"))
+    single = F.transform("lines", lambda line, i: F.struct((i + 1).alias("line"), line.alias("text")))
+    parts = F.filter(F.concat("paragraphs", single), lambda part: part["text"] != "")
+    whole = F.array(F.struct(F.lit(0).alias("line"), F.col("whole").alias("text")))
+    digests = F.transform(F.concat(whole, parts), lambda part: F.struct(
+        part["line"].alias("line"), F.sha2(part["text"], 256).alias("digest")))
+    return (texts.where("whole != ''").select("doc_id", F.inline(digests))
             .join(F.broadcast(known), "digest").select("doc_id", "line", "licence", "digest"))

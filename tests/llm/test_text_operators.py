@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -236,6 +237,28 @@ def test_licences(spark, text, licence):
     assert {r.licence for r in found} == ({licence} if licence else set())
 
 
+def test_complete_licence_files(spark):
+    owner = "Copyright (c) 2020 Somebody\nAll rights reserved.\n\n"
+    files = [("MIT", "MIT License\n\n" + owner + licences.FULL_TEXTS["MIT"]),
+             ("MIT", "The MIT License (MIT)\n\n" + owner + licences.FULL_TEXTS["MIT"]),
+             ("ISC", "ISC License\n\n" + owner + licences.FULL_TEXTS["ISC"]),
+             ("BSD-2-Clause", "BSD 2-Clause License\n\n" + owner + licences.FULL_TEXTS["BSD-2-Clause"]),
+             ("BSD-3-Clause", owner + re.sub(r"(?m)^\d\.", "*", licences.FULL_TEXTS["BSD-3-Clause"]))]
+    for path in licences.LONG_TEXTS.glob("*.txt"):
+        text = path.read_text(encoding="utf-8").replace("[yyyy] [name of copyright owner]", "2020 Somebody")
+        apart = re.sub(r"(?m)^( *Copyright \(C\).*)$", r"\n\1\n", text)
+        files += [(path.stem, text), (path.stem, text.split("\n\n", 1)[1]),
+                  (path.stem, "\n\n".join(" ".join(p.split()) for p in apart.split("\n\n")))]
+    assert len({licence for licence, _ in files}) == 11
+    header = "\n".join(f"# {line}" for line in textwrap.wrap(licences.APACHE_HEADER.split("\n")[0], 70))
+    source = f"#!/bin/sh\n# Copyright 2020 Somebody\n#\n{header}\n#\n#     http://www.apache.org/\n\necho\n"
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)] + [(-1, source)],
+                                      "doc_id long, text string")
+    found = licences.find_licences(documents).collect()
+    assert {r.doc_id: r.licence for r in found if r.line == 0} == {i: x for i, (x, _) in enumerate(files)}
+    assert [(r.line, r.licence) for r in found if r.doc_id == -1] == [(4, "Apache-2.0")]
+
+
 def test_archives_round_trip(spark, nothing):
     shared = "<p>é</p>" * 300
     pages = [(1, "http://a", shared), (2, None, shared), (9, "http://b\n", shared), (3, "u", "small"), (4, "v", "small"),

@@ -19,12 +19,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 SHARD_BYTES = 128 << 20    # of payloads
@@ -95,19 +97,36 @@ class _Archive:
                 ("bytes", pa.int64()), ("sha256", pa.string())]))
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> tuple[int, int, list[tuple[int, int]]]:
-    """First page_id, width of a range, and the shard of each of ``RANGES`` ranges at most."""
-    ends = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
-    low = ends.low or 0
-    width = ((ends.high or 0) - low) // RANGES + 1
-    sizes = (pages.groupBy(F.floor((F.coalesce("page_id", F.lit(low)) - low) / width).alias("range"))
-             .agg(F.sum(F.octet_length(F.coalesce("html", F.lit("")))).alias("bytes"))
+def _ranges(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``range``: of page_ids, with about equally many in each wherever they lie.
+
+    Borders are the page_ids with the smallest hashes, so the same pages always have the same.
+    Pages without a page_id are dealt out by their content, to ranges below all others.
+    """
+    numbers = pages.where("page_id is not null").select("page_id").distinct()
+    sample = numbers.orderBy(F.xxhash64("page_id"), "page_id").limit(RANGES).collect()
+    borders = sorted({float(row.page_id) for row in sample}) or [0.0]
+    buckets = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_number", outputCol="_bucket")
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("_number", F.coalesce("page_id", F.lit(0)).cast("double"))
+        dealt = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(RANGES))
+        return (buckets.transform(numbered).withColumn("range", F.when(F.col("page_id").isNull(), dealt)
+                                                       .otherwise(F.col("_bucket").cast("long")))
+                .drop("_number", "_bucket"))
+
+    return ranged
+
+
+def _shards(ranged: DataFrame, shard_bytes: int) -> list[tuple[int, int]]:
+    """The shard of each range."""
+    sizes = (ranged.groupBy("range").agg(F.sum(F.octet_length(F.coalesce("html", F.lit("")))).alias("bytes"))
              .orderBy("range").collect())
     shards, total = [], 0
     for row in sizes:
         shards.append((row.range, total // shard_bytes))
         total += row.bytes
-    return low, width, shards
+    return shards
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
@@ -120,7 +139,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    low, width, shards = _shards(pages, shard_bytes)
+    ranged = _ranges(pages)
+    shards = _shards(ranged(pages), shard_bytes)
     of_range = spark.createDataFrame(shards, "range long, shard int")
 
     payload = F.coalesce("html", F.lit(""))
@@ -135,8 +155,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                             F.lit(None).cast("string").alias("html"), "refers_to")
     rows = notes.unionByName(pages.select("page_id", F.lit(1).alias("kind"), "url", "html",
                                           F.lit(None).cast("long").alias("refers_to")))
-    rows = (rows.withColumn("range", F.floor((F.coalesce("page_id", F.lit(low)) - low) / width))
-            .join(F.broadcast(of_range), "range").drop("range")
+    rows = (ranged(rows).join(F.broadcast(of_range), "range").drop("range")
             .repartition(max(1, len({s for _, s in shards})), "shard")
             .sortWithinPartitions("shard", "page_id", "kind", "url", "html"))
 

@@ -282,6 +282,17 @@ def test_archives_round_trip(spark, nothing):
     assert archives.read_archives(spark, folder).count() == 0
 
 
+def test_shards_are_even_wherever_page_ids_lie(spark):
+    numbers = [*range(200), 1 << 40, *[None] * 100]
+    pages = spark.createDataFrame([(n, f"u{i}", f"{i:04d}" * 250) for i, n in enumerate(numbers)],
+                                  "page_id long, url string, html string")
+    manifest = archives.write_archives(pages, queries.new_run_dir(spark, "archives-test"), 20_000).collect()
+    records = collections.Counter()
+    for row in manifest:
+        records[row.shard] += row.records
+    assert sum(records.values()) == 301 and max(records.values()) <= 25
+
+
 def test_rule_counts(rows):
     counts = rules.text_counts(pa.array([r[1] for r in rows] + ["a b\nc\na b\n\n\na b", "$5 & <x>\r\n$5 & <x>"]))
     for i, text in enumerate([r[1] or "" for r in rows] + ["a b\nc\na b\n\n\na b", "$5 & <x>\r\n$5 & <x>"]):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tenantflat.llm.samples import labelled_texts
-from tenantflat.llm.words import SPACED, byte_class, range_hashes, slices, split_words
+from tenantflat.llm.words import SPACED, byte_class, byte_hashes, slices, split_words
 
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
@@ -58,7 +58,7 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         np.searchsorted(breaks, starts)])
     with_words = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[with_words], ends[with_words]
-    lines = range_hashes(_WHOLE.values[data], starts, ends)
+    lines = byte_hashes(data, _WHOLE.values, starts, ends)
     line_of = np.searchsorted(starts, rows)
     triples = words.runs(3)
     out = {"n_words": np.diff(words.first),

@@ -18,7 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Longer texts are hashed in blocks, so memory beyond the text itself grows with its words only.
+BLOCK = 1 << 16
 
 U64 = np.uint64
 _BYTE_BASE = 0x9E3779B97F4A7C15
@@ -40,16 +42,25 @@ class ByteClass(NamedTuple):
 
     in_word: np.ndarray
     values: np.ndarray
+    sides: np.ndarray | None = None
 
 
-def byte_class(separators: bytes, fold_case: bool = False) -> ByteClass:
-    """Words are runs of bytes outside ``separators``; A-Z may count as a-z."""
+def byte_class(separators: bytes, fold_case: bool = False, between: tuple[bytes, bytes] | None = None) -> ByteClass:
+    """Words are runs of bytes outside ``separators``; A-Z may count as a-z.
+
+    A word also ends where a byte of the one set in ``between`` meets a byte of the other.
+    """
     in_word = np.ones(256, bool)
     in_word[np.frombuffer(separators, np.uint8)] = False
     values = _BYTE_VALUES.copy()
     if fold_case:
         values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return ByteClass(in_word, values)
+    sides = None
+    if between:
+        sides = np.zeros(256, np.uint8)
+        for side, members in enumerate(between, 1):
+            sides[np.frombuffer(members, np.uint8)] = side
+    return ByteClass(in_word, values, sides)
 
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -62,30 +73,41 @@ ALPHANUMERIC_FOLDED = byte_class(PUNCTUATION, fold_case=True)
 
 
 class _Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of an odd base and of its inverse modulo 2**64, up to a block's length."""
 
     def __init__(self, base: int):
-        self.base, self.inverse = base, pow(base, -1, 1 << 64)
-        self.up = self.down = np.ones(1, U64)
-
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = 1 << (n - 1).bit_length()
-            self.up, self.down = (
-                np.cumprod(np.concatenate([np.ones(1, U64), np.full(size - 1, b, U64)]))
-                for b in (self.base, self.inverse))
-        return self.up, self.down
+        inverse = pow(base, -1, 1 << 64)
+        self.up, self.down = (np.cumprod(np.r_[U64(1), np.full(BLOCK - 1, b, U64)]) for b in (base, inverse))
+        self.leap, self.leap_back = (pow(b, BLOCK, 1 << 64) for b in (base, inverse))
 
 
 _BYTE_POWERS, _WORD_POWERS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
 
 
-def range_hashes(values: np.ndarray, starts, ends, powers: _Powers = _BYTE_POWERS) -> np.ndarray:
-    """Hash of the values from each start to before each end."""
-    up, down = powers.get(len(values) + 1)
-    sums = np.zeros(len(values) + 1, U64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def _sums(values: np.ndarray, at: np.ndarray, powers: _Powers, table: np.ndarray | None) -> np.ndarray:
+    """Sum of value times power of its place, over all values before each of the ascending places ``at``."""
+    out, total, scale = np.zeros(len(at), U64), np.zeros(1, U64), np.ones(1, U64)
+    firsts = range(0, len(values) + 1, BLOCK)
+    borders = np.searchsorted(at, [*firsts, len(values) + 1])
+    for first, start, end in zip(firsts, borders[:-1], borders[1:]):
+        block = values[first:first + BLOCK]
+        sums = np.zeros(len(block) + 1, U64)
+        np.cumsum((block if table is None else table[block]) * powers.up[:len(block)], out=sums[1:])
+        out[start:end] = total + sums[at[start:end] - first] * scale
+        total, scale = total + sums[-1:] * scale, scale * U64(powers.leap)
+    return out
+
+
+def _differences(before: np.ndarray, after: np.ndarray, starts: np.ndarray, powers: _Powers) -> np.ndarray:
+    block = starts // BLOCK
+    back = np.cumprod(np.r_[U64(1), np.full(block.max(initial=0), powers.leap_back, U64)])
+    return mix((after - before) * powers.down[starts % BLOCK] * back[block])
+
+
+def byte_hashes(data: np.ndarray, table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to before each end; both ascend.  ``table`` has each byte's value."""
+    before, after = (_sums(data, at, _BYTE_POWERS, table) for at in (starts, ends))
+    return _differences(before, after, starts, _BYTE_POWERS)
 
 
 class Words(NamedTuple):
@@ -101,11 +123,12 @@ class Words(NamedTuple):
     def runs(self, length: int) -> np.ndarray:
         """Hash of the ``length`` words from each word on, across text borders too."""
         at = np.arange(max(0, len(self.hashes) - length + 1))
-        return range_hashes(self.hashes, at, at + length, _WORD_POWERS)
+        return self.ranges(at, at + length)
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the words from each start to before each end."""
-        return range_hashes(self.hashes, starts, ends, _WORD_POWERS)
+        sums = _sums(self.hashes, np.arange(len(self.hashes) + 1), _WORD_POWERS, None)
+        return _differences(sums[starts], sums[ends], starts, _WORD_POWERS)
 
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""
@@ -123,11 +146,16 @@ def split_words(texts: pa.Array, kind: ByteClass) -> Words:
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
+    if kind.sides is not None:
+        sides = kind.sides[data]
+        meet = sides[1:] * sides[:-1] == 2
+        begins[1:] |= meet
+        stops[:-1] |= meet
     cuts = rows[(rows > 0) & (rows < len(data))]  # a word never goes on in the next text
     begins[cuts] = inside[cuts]
     stops[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = range_hashes(kind.values[data], starts, ends)
+    hashes = byte_hashes(data, kind.values, starts, ends)
     return Words(data, starts, ends, np.searchsorted(starts, rows), hashes, rows)
 
 

@@ -11,13 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantflat.llm import archives, decontamination, licences, lines, passages, pieces, quality, rules, sharding, similarity
+from tenantflat.llm import (archives, decontamination, infilling, licences, lines, packing, passages, pieces,
+                            quality, rules, sharding, similarity)
 from tenantflat.session import new_run_dir
 
 SHARDS = 40
 
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE = 2048  # tokens
 
 
 def piece_vocabulary(tokenizers: str | None = None) -> pieces.Vocabulary:
@@ -99,3 +102,18 @@ def page_archives(spark: SparkSession, source_root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, source_root: str, tokenizers: str | None = None) -> DataFrame:
     """Piece ids of each document, its best score, and the next best segmentations."""
     return pieces.encode(_table(spark, source_root, "documents"), piece_vocabulary(tokenizers))
+
+
+def packed_documents(spark: SparkSession, source_root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens go when all are packed into training sequences."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    pieces = packing.tokenize(_table(spark, source_root, "documents"), tokenizer, SEQUENCE)
+    return packing.pack(pieces.drop("ids"), SEQUENCE)
+
+
+def infilled_documents(spark: SparkSession, source_root: str) -> DataFrame:
+    """Digests of the documents with their middle moved to the end, and of the texts restored from these."""
+    restored = infilling.restore(infilling.fill_in_middle(_table(spark, source_root, "documents")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("text", 256).alias("restored_sha256"))

@@ -97,10 +97,3 @@ def signing_delay_model(spark: SparkSession, source_root: str) -> DataFrame:
     return model.transform(unsigned).select(
         "schema_name", "intervention_id",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
-
-
-# --- partner rating ---------------------------------------------------------
-
-RATING_CATEGORIES = ["partner_type", "cso_type", "type_of_assessment", "country"]
-RATING_NUMERIC = ["total_ct_cp", "total_ct_cy", "agreements", "active_agreements",
-                  "blocked_flag", "hidden_flag", "deleted_flag_num"]

@@ -323,3 +323,26 @@ def intervention_agreement_partner(spark: SparkSession, source_root: str) -> Dat
             .join(partners, ["schema_name", "partner_id"], "left")
             .select("schema_name", "intervention_id", "agreement_id", "agreement_number",
                     "agreement_status", "partner_id", "partner_name", "vendor_number"))
+
+
+def blocked_partner_exposure(spark: SparkSession, source_root: str) -> DataFrame:
+    """Partners with active documents in one tenant although another tenant blocked the organization.
+
+    An organization is known by its vendor number, compared exactly; blank numbers match nothing.
+    The partner itself must not be blocked, and a block in its own tenant doesn't count.
+    """
+    source = as_source(spark, source_root)
+    partners = source.table(PARTNERS).where(F.trim("vendor_number") != "")
+    # A number has at most one entry for each tenant.
+    blocked = partners.where("blocked").groupBy("vendor_number").agg(F.collect_set("schema_name").alias("_tenants"))
+    others = F.size(F.array_remove("_tenants", F.col("schema_name")))
+    exposed = (partners.where("not coalesce(blocked, false)").join(blocked, "vendor_number")
+               .withColumn("blocked_tenants", others.cast("bigint")).where("blocked_tenants > 0"))
+    active = (source.table(INTERVENTIONS).where("status = 'active'")
+              .groupBy("schema_name", F.col("agreement_id").alias("_agreement")).agg(_count())
+              .join(source.table(AGREEMENTS).select("schema_name", F.col("id").alias("_agreement"), "partner_id"),
+                    ["schema_name", "_agreement"])
+              .groupBy("schema_name", "partner_id").agg(F.sum("n").alias("active_documents")))
+    return (exposed.withColumnRenamed("id", "partner_id").join(active, ["schema_name", "partner_id"])
+            .select("schema_name", "partner_id", "name", "vendor_number", "blocked_tenants", "active_documents",
+                    "total_ct_cy"))

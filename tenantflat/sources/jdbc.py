@@ -108,10 +108,3 @@ class JdbcSource:
         for frame in frames[1:]:
             out = out.unionByName(frame)
         return out
-
-
-def extract_to_parquet(source: JdbcSource, target_root: str, tables: list[str]) -> None:
-    """Copy source tables to ``<target_root>/<table>.parquet`` for the batch jobs."""
-    for name in tables:
-        source.table(name).write.mode("overwrite").parquet(
-            f"{target_root.rstrip('/')}/{name}.parquet")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 CATALOG = "schema_catalog"
 USERS = "app_users"
@@ -56,6 +56,28 @@ class FrameSource:
         return FrameSource({**self.frames, **frames})
 
 
+@dataclass
+class NarrowedSource:
+    """A source with only ``entities`` in its driving table, and of the links only theirs.
+
+    Building the rows of a few changed documents then looks up and counts their own links,
+    not those of all documents.
+    """
+
+    source: ParquetSource | FrameSource
+    driving_table: str
+    entities: DataFrame
+
+    def table(self, name: str) -> DataFrame:
+        if name == self.driving_table:
+            return self.entities
+        rows = self.source.table(name)
+        if name in (AGENCY_LINKS, PARTNER_LINKS) and self.driving_table == INTERVENTIONS:
+            own = self.entities.select("schema_name", F.col("id").alias("intervention_id"))
+            return rows.join(own, ["schema_name", "intervention_id"], "left_semi")
+        return rows
+
+
 def as_source(spark: SparkSession, source) -> ParquetSource | FrameSource:
     """Accept a folder path or an object with ``table(name)``."""
     if isinstance(source, str):

@@ -18,14 +18,10 @@ from tenantflat.session import apply_job_conf, new_run_dir
 from tenantflat.sinks.warehouse import Warehouse
 from tenantflat.sources.catalog import restrict_to_tenants, tenant_list
 from tenantflat.session import ensure_checkpoint_dir
-from tenantflat.sources.tables import (AGENCY_LINKS, AGREEMENTS, CATALOG, INTERVENTIONS,
-                                       PARTNER_LINKS, PARTNERS, STAFF, USERS, FrameSource,
-                                       ParquetSource)
+from tenantflat.sources.tables import AGREEMENTS, CATALOG, INTERVENTIONS, NarrowedSource, ParquetSource
 from tenantflat.streaming.runner import run_available
 from tenantflat.streaming.sources import stream_table
 
-LOOKUP_TABLES = (USERS, PARTNERS, STAFF, AGENCY_LINKS, PARTNER_LINKS)
-
 
 def _oldest():
     return F.lit("0001-01-01 00:00:00").cast("timestamp")
@@ -55,9 +51,7 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
                .drop("_stored", "_known"))
     # Materialize the winners once: they feed the rows and the replaced keys.
     winners = winners.checkpoint()
-    frames = {name: source.table(name) for name in LOOKUP_TABLES}
-    frames[driving_table] = winners
-    rows = build(FrameSource(frames), tenants)
+    rows = build(NarrowedSource(source, driving_table, winners), tenants)
     replaced = winners.select("schema_name", F.col("id").alias(entity))
     warehouse.replace_entities(rows, contract, replaced, f"{staging_root}/batch_{batch_id}")
 

@@ -1,4 +1,4 @@
-"""Models judged on held-out rows; the rating history judged on two snapshots."""
+"""Models judged on held-out rows; the rating history against a plain walk over all days."""
 
 import datetime as dt
 
@@ -23,36 +23,6 @@ def test_signing_delay_predicts_every_unsigned_document(spark, sf01):
     assert got.select("schema_name", "intervention_id").distinct().count() == rows[0][0]
 
 
-def test_rating_history_two_days(spark, sf01):
-    partners = spark.read.parquet(f"{sf01}/partner_orgs.parquet")
-    day1, day2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
-    empty = spark.createDataFrame([], merges.HISTORY_SCHEMA)
-    first = merges.apply_rating_snapshot(empty, partners, day1)
-    # Made-up second snapshot for the test: one partner re-rated, one gone.
-    target = partners.orderBy("schema_name", "id").first()
-    gone = partners.orderBy(F.col("schema_name").desc(), F.col("id").desc()).first()
-    second_snap = (partners.where(~((F.col("schema_name") == gone.schema_name)
-                                    & (F.col("id") == gone.id)))
-                   .withColumn("rating", F.when((F.col("schema_name") == target.schema_name)
-                                                & (F.col("id") == target.id), F.lit("Changed"))
-                               .otherwise(F.col("rating"))))
-    second = merges.apply_rating_snapshot(first, second_snap, day2).collect()
-    n = partners.count()
-    assert len(second) == n + 1
-    current = [r for r in second if r.is_current]
-    assert len(current) == n - 1
-    hist = sorted((r for r in second if (r.schema_name, r.partner_id) == (target.schema_name, target.id)),
-                  key=lambda r: r.valid_from)
-    assert [(h.rating, h.valid_from, h.valid_to, h.is_current) for h in hist] == [
-        (target.rating, day1, day1, False), ("Changed", day2, None, True)]
-    closed = [r for r in second if (r.schema_name, r.partner_id) == (gone.schema_name, gone.id)]
-    assert [(r.valid_to, r.is_current) for r in closed] == [(day1, False)]
-    # Applying the same snapshot again changes nothing.
-    again = merges.apply_rating_snapshot(spark.createDataFrame(second, merges.HISTORY_SCHEMA),
-                                         second_snap, day2).collect()
-    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, second), key=str)
-
-
 def test_rating_history_covers_all_days(spark, sf01):
     days, seen = {}, {}
     for r in spark.read.parquet(f"{sf01}/partner_snapshots.parquet").collect():

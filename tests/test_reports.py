@@ -12,7 +12,7 @@ REPORTS = [
     "intervention_outside_agreement", "timeline_anomalies", "tenant_monthly_growth",
     "country_programme_rollup", "tenant_row_counts", "partner_portfolio",
     "agency_user_roles", "staff_roles", "focal_point_workload",
-    "intervention_agreement_partner",
+    "intervention_agreement_partner", "blocked_partner_exposure",
 ]
 
 

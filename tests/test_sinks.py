@@ -271,3 +271,32 @@ def test_stored_watermark_is_used_by_the_next_merge(spark, sf001, warehouse):
     assert merges.stored_watermark(spark, warehouse) == first
     assert merges.merge_modified_interventions(spark, sf001, warehouse) == first
     assert warehouse.read(INTERVENTION).count() == rows > 0
+
+
+def test_recreated_table_takes_the_contracts_columns(spark, warehouse):
+    run_load(spark, source(spark, [partner("a", 1, "P")]), warehouse, "partner_organization")
+    location, name = warehouse.location(PARTNER_ORGANIZATION), warehouse.table_name(PARTNER_ORGANIZATION)
+    spark.sql(f"DROP TABLE {name}")
+    # Another layout with other columns, as an older release may have left it.
+    spark.sql(f"CREATE TABLE {name} (other INT, schema_name STRING) USING parquet PARTITIONED BY (schema_name) "
+              f"LOCATION '{location}'")
+    spark.sql(f"INSERT INTO {name} VALUES (1, 'b')")
+    for _ in range(2):
+        warehouse.recreate(PARTNER_ORGANIZATION)
+        assert warehouse.read(PARTNER_ORGANIZATION).columns == PARTNER_ORGANIZATION.names
+        assert warehouse.read(PARTNER_ORGANIZATION).count() == 0
+        assert not files(warehouse, PARTNER_ORGANIZATION)
+    run_load(spark, source(spark, [partner("a", 2, "Q")]), warehouse, "partner_organization")
+    assert [r.name for r in warehouse.read(PARTNER_ORGANIZATION).collect()] == ["Q"]
+
+
+def test_table_keeps_its_id_ranges_when_opened_again(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    rows = [partner("a", i, "P") for i in range(1, 40)]
+    run_load(spark, source(spark, rows), Warehouse(spark, root, ids_per_range=10), "partner_organization")
+    rows[20] = partner("a", 21, "renamed")
+    # Another session: a catalog that doesn't know the table, and the default range.
+    again = Warehouse(spark, root, database="another_session")
+    merges.upsert_partners(spark, source(spark, rows), again)
+    assert sorted((r.partner_organization_id, r.name) for r in again.read(PARTNER_ORGANIZATION).collect()) == sorted(
+        (r[1], r[3]) for r in rows)

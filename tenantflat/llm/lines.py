@@ -1,38 +1,69 @@
 """Remove blocks of lines that occur in more than one place of a corpus.
 
-A block is two or more lines that follow one another.  Every two neighbouring lines are
-compared with all others, so a repeated block is found whole, however short it is and
-whatever stands around it.  Its first occurrence (the smallest doc_id, then the highest
-place in the text) stays.  Where blocks overlap, each line stays at its first place.
+Texts are cut into chunks of two or more lines where their content says so: a rolling hash runs
+over the hashes of neighbouring lines, and a chunk begins where it is smaller than before and
+after.  Lines that are added or lost elsewhere don't shift these borders, so the inner chunks of a
+repeated block are the same wherever it stands.  As blocks of few lines may hold no whole chunk, the
+corpus is cut in several ways, each with a rolling hash of its own.
 
-Two neighbours are compared by the SHA-256 of their text, so no text is shuffled to find them.
+A chunk that occurs again is compared with its first occurrence (the smallest doc_id, then the highest
+place in the text) byte by byte, and grows in both directions line by line, as long as the lines there
+have equal hashes.  The later block is cut, so some equal line before it stays for each line that goes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tenantflat.llm.membership import mark_members, possible_members
 from tenantflat.llm.storage import stored
 
+WAYS = 8  # in which texts are cut into chunks
 
-def _pairs(texts: DataFrame) -> DataFrame:
-    """One row for each line that has a next one: doc_id, tag, position and the digest of both."""
-    split = texts.where("text is not null").select("doc_id", "tag", F.split("text", "\n").alias("lines"))
-    others = F.size("lines") - 1
-    digests = F.zip_with(F.slice("lines", F.lit(1), others), F.slice("lines", F.lit(2), others),
-                         lambda line, after: F.unhex(F.sha2(F.concat(line, F.lit("\n"), after), 256)))
-    return split.select("doc_id", "tag", F.posexplode(digests).alias("position", "digest"))
 
+def _borders(way: int) -> Column:
+    """Where chunks begin, and the number of lines at the end; two lines at least lie between."""
+    def rolling(i: Column) -> Column:
+        return F.xxhash64(F.lit(way), F.get("_hashes", i - 1), F.get("_hashes", i))
 
-def _without_pairs(documents: DataFrame) -> DataFrame:
-    """``text`` without the two lines at each place in ``_pairs``, which ascend."""
+    inner = F.filter(F.when(F.size("_hashes") > 3, F.sequence(F.lit(2), F.size("_hashes") - 2)).otherwise(F.array()),
+                     lambda i: (rolling(i) < rolling(i - 1)) & (rolling(i) <= rolling(i + 1)))
+    return F.concat(F.array(F.lit(0)), inner, F.array(F.size("_hashes")))
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Every chunk of two or more lines, with the lines' hashes up to the ends of its neighbours."""
+    hashed = (texts.where("text is not null").withColumn("_lines", F.split("text", "\n")).where("size(_lines) > 1")
+              .withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line))))
+    cut = hashed.withColumn("_borders", F.explode(F.array(*(_borders(way) for way in range(WAYS)))))
+    placed = cut.select("doc_id", "tag", "_lines", "_hashes", "_borders", F.posexplode("_borders").alias("_n", "start"))
+
+    def border(n: int) -> Column:  # n chunks further, or the text's start or end
+        return F.get("_borders", F.least(F.greatest(F.col("_n") + n, F.lit(0)), F.size("_borders") - 1))
+
+    start, end = F.col("start"), border(1)
+    first = F.greatest(border(-1) - 2, F.lit(0))
+    return placed.where(F.col("_n") < F.size("_borders") - 1).select(
+        "doc_id", "tag", "start", end.alias("end"),
+        F.slice("_lines", start + 1, end - start).alias("lines"),
+        F.reverse(F.slice("_hashes", first + 1, start - first)).alias("before"),
+        F.slice("_hashes", end + 1, border(2) + 2 - end).alias("after"))
+
+
+def _agreeing(own: str, first: str) -> Column:
+    """How many lines agree before the first difference."""
+    differs = F.zip_with(own, first, lambda a, b: ~a.eqNullSafe(b))
+    at = F.array_position(differs, True)
+    return F.when(at > 0, at - 1).otherwise(F.size(own)).cast("int")
+
+
+def _without_blocks(documents: DataFrame) -> DataFrame:
+    """``text`` without the lines of all ``_blocks``, each from a line to before another."""
     split = documents.withColumn("_lines", F.split("text", "\n"))
-    gaps = F.zip_with(F.concat(F.array(F.lit(0)), F.transform("_pairs", lambda at: at + 2)),
-                      F.concat("_pairs", F.array(F.size("_lines"))),
-                      lambda start, end: F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0))))
-    return split.withColumn("text", F.when(F.col("_pairs").isNull(), F.col("text")).otherwise(
-        F.array_join(F.flatten(gaps), "\n")))
+    gone = F.flatten(F.transform("_blocks", lambda b: F.sequence(b["start"], b["end"] - 1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
+    return split.withColumn("_kept", kept).withColumn("text", F.when(F.col("_blocks").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n")))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -42,20 +73,23 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     lose nothing.  Rows that share doc_id and text count as one, and all keep what this one keeps.
     """
     tag = F.xxhash64("text")
-    pairs = _pairs(documents.select("doc_id", "text", tag.alias("tag")).where("doc_id is not null"))
-    repeated = stored(pairs.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"))
-    again = stored(possible_members(pairs, repeated, ["digest"])
-                   .select("digest", F.struct("doc_id", "tag", "position").alias("place")))
-    firsts = again.groupBy("digest").agg(F.min("place").alias("first"))
-    # Of three equal lines, the last two overlap the first two and are no second block.
-    overlaps = ((F.col("place.doc_id") == F.col("first.doc_id")) & (F.col("place.tag") == F.col("first.tag"))
-                & (F.col("place.position") < F.col("first.position") + 2))
-    gone = stored(again.join(firsts, "digest").where(~overlaps)
-                  .groupBy(F.col("place.doc_id").alias("_id"), F.col("place.tag").alias("_tag"))
-                  .agg(F.array_sort(F.collect_set("place.position")).alias("_pairs")))
+    chunks = _chunks(documents.select("doc_id", "text", tag.alias("tag")).where("doc_id is not null"))
+    chunks = chunks.withColumn("digest", F.xxhash64("lines"))
+    places = chunks.select("digest", F.xxhash64("doc_id", "tag", "start").alias("_place"))
+    repeated = stored(places.groupBy("digest").agg(F.min("_place").alias("a"), F.max("_place").alias("b"))
+                      .where("a != b").select("digest"))
+    again = stored(possible_members(chunks, repeated, ["digest"]).withColumn("place", F.struct("doc_id", "tag", "start")))
+    firsts = again.groupBy("digest").agg(F.min_by(F.struct("place", "lines", "before", "after"), "place").alias("first"))
+    # Dealt out anew, so that a chunk with very many copies can be split among tasks.
+    matches = again.join(firsts.hint("rebalance"), "digest").where("place != first.place and lines = first.lines")
+    blocks = matches.select(
+        F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"),
+        F.struct((F.col("start") - _agreeing("before", "first.before")).alias("start"),
+                 (F.col("end") + _agreeing("after", "first.after")).alias("end")).alias("block"))
+    gone = stored(blocks.groupBy("_id", "_tag").agg(F.collect_set("block").alias("_blocks")))
 
     key = ["_id", "_tag"]
     marked = mark_members(documents.withColumn("_tag", tag).withColumn("_id", F.col("doc_id")), gone, key, "_cut")
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    cut = _without_pairs(marked.where("_cut").join(gone, key, "left"))
+    cut = _without_blocks(marked.where("_cut").join(gone, key, "left"))
     return marked.where("not _cut").select(*columns).unionByName(cut.select(*columns))

@@ -201,28 +201,34 @@ def test_repeated_lines(spark, nothing):
     assert left.columns == documents.columns
     found = {r.doc_id: r.text for r in left.collect()}
     assert found[1] == "\n".join(texts[1]) and found[None] == "\n".join(block)
-    # A chunk may reach over the block's first and last lines; all others are found wherever they stand.
-    assert found[2].startswith("a\nb\nc") and found[2].endswith("end") and len(found[2].split("\n")) < 30
-    assert len(found[3].split("\n")) < 40
+    assert (found[2], found[3]) == ("a\nb\nc\nend", "")
     assert (found[4], found[5], found[6], found[7]) == ("alone", "alone", None, "")
     assert lines.remove_repeated_lines(nothing).count() == 0
 
 
-def test_every_repeated_block_goes_whole(spark):
+def test_blocks_go_whole_and_an_earlier_line_stays_for_each(spark):
     draw = random.Random(8)
-    texts = [[f"line {draw.randrange(60)}" for _ in range(draw.randrange(1, 12))] for _ in range(120)]
-    texts += [["twice"] * 3, ["again"] * 5, texts[0] + ["", ""], texts[1]]
-    first, want = {}, {}
-    for i, text in enumerate(texts):
-        gone = set()
-        for at, pair in enumerate(zip(text, text[1:])):
-            doc, place = first.setdefault(pair, (i, at))
-            if doc != i or at - place > 1:
-                gone |= {at, at + 1}
-        want[i] = "\n".join(line for at, line in enumerate(text) if at not in gone)
+    blocks = [[f"line {draw.randrange(10 ** 6)}" for _ in range(draw.randrange(12, 60))] for _ in range(8)]
+    texts = []
+    for i in range(120):
+        short = [f"line {draw.randrange(60)}" for _ in range(draw.randrange(1, 12))]
+        texts.append(["begin", f"own {i}", *draw.choice(blocks), f"rest {i}", *short])
+    texts += [["twice"] * 3, ["again"] * 50, texts[0], texts[1] + ["", ""], ["again"] * 50, ["x", "x"], ["x", "x"]]
     documents = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(documents).collect()} == want
-    assert want[120] == "twice\ntwice\ntwice" and want[121] == "again\nagain"
+    left = {r.doc_id: r.text.split("\n") for r in lines.remove_repeated_lines(documents.repartition(5)).collect()}
+    stays, seen, removed = set(), set(), 0
+    for i, text in enumerate(texts):
+        gone = collections.Counter(text) - collections.Counter(left[i])
+        stays |= set(left[i])
+        assert set(gone) <= stays
+        removed += gone.total()
+        for block in blocks:
+            if block[0] in text:
+                assert (block[5] in left[i]) == (block[5] not in seen) == (block[0] in left[i]) == (block[-1] in left[i])
+        seen |= set(text)
+        assert i >= 120 or left[i][1] == f"own {i}"
+    assert left[122] == left[124] == left[126] == [""]
+    assert removed > 3500
 
 
 @pytest.mark.parametrize("text, licence", [

@@ -4,8 +4,8 @@ Fixed rules reject texts that are very short or mostly repeat themselves.
 All others are judged by an isolation forest: trees that split random
 statistics at random values isolate unusual documents after few splits, so
 a short path means an anomaly.  The forest learns what is usual from documents rated
-good, and the path length below which a document is rejected is calibrated on rated
-documents of both kinds.
+good.  The path length below which a document is rejected is calibrated on rated
+documents of both kinds: it may cost few good ones, and none for which no poor one goes.
 """
 
 from __future__ import annotations
@@ -80,6 +80,12 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
                   "n_distinct": np.array(distinct)}
 
 
+def _fails_rules(counts: dict[str, np.ndarray]) -> np.ndarray:
+    """Whether a text is too short or repeats itself too much."""
+    return (counts["n_words"] < LEAST_WORDS) | (
+        100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"])
+
+
 def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
     n = np.maximum(1, counts["n_words"])
     chars = np.maximum(1, counts["word_chars"])
@@ -99,7 +105,7 @@ class IsolationForest(NamedTuple):
 
     columns: np.ndarray
     values: np.ndarray
-    paths: np.ndarray  # length at a leaf, else 0
+    paths: np.ndarray  # length at a leaf, else -1
     least: float = 0.0
 
     @staticmethod
@@ -108,7 +114,7 @@ class IsolationForest(NamedTuple):
         random = np.random.default_rng(seed)
         depth = int(np.log2(TREE_SAMPLE))
         shape = TREES, 2 ** (depth + 1) - 1
-        columns, values, paths = np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape)
+        columns, values, paths = np.zeros(shape, np.int64), np.zeros(shape), np.full(shape, -1.0)
         for tree in range(TREES):
             todo = [(0, 0, random.choice(len(rows), min(len(rows), TREE_SAMPLE), replace=False))]
             while todo:
@@ -135,29 +141,39 @@ class IsolationForest(NamedTuple):
         total, at = np.zeros(len(rows)), np.arange(len(rows))
         for columns, values, paths in zip(self.columns, self.values, self.paths):
             node = np.zeros(len(rows), np.int64)
-            while (inner := paths[node] == 0).any():
+            while (inner := paths[node] < 0).any():
                 node = np.where(inner, 2 * node + 1 + (rows[at, columns[node]] > values[node]), node)
             total += paths[node]
         return total / len(self.paths)
 
-    def calibrated(self, rows: np.ndarray, good: np.ndarray) -> IsolationForest:
-        """Reject what lies on shorter paths than all but ``GOOD_REJECTED`` of good rows."""
-        lengths = self.path_lengths(rows[good])
-        return self._replace(least=float(np.quantile(lengths, GOOD_REJECTED)) if len(lengths) else 0.0)
+    def calibrated(self, good: np.ndarray, poor: np.ndarray) -> IsolationForest:
+        """Reject all up to the longest path of a poor row that costs ``GOOD_REJECTED`` of good rows at most.
+
+        Without any poor rows, reject that share of good ones.
+        """
+        least = np.quantile(self.path_lengths(good), GOOD_REJECTED)
+        if len(poor):
+            lengths = self.path_lengths(poor)
+            found = lengths[lengths < least]
+            least = np.nextafter(found.max(), np.inf) if len(found) else 0.0
+        return self._replace(least=float(least))
 
 
 def fit_forest(documents: DataFrame, labels: DataFrame) -> IsolationForest | None:
     """Fit and calibrate on a bounded sample of ``labels`` (doc_id, quality 0 or 1).
 
-    Without good documents among them there is no forest, and the fixed rules decide alone.
+    Only documents that pass the fixed rules count.  Without good ones among them there is no
+    forest, and the fixed rules decide alone.
     """
     sample = labelled_texts(documents, labels.select("doc_id", "quality"))
 
     def counted(batches):
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch["quality"].cast(pa.int32()), pa.array(list(_features(text_counts(batch["text"]))),
-                                           pa.list_(pa.float64()))], ["quality", "features"])
+            counts = text_counts(batch["text"])
+            passed = pa.array(~_fails_rules(counts))  # the forest judges no others
+            features = pa.array(list(_features(counts)), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int32()).filter(passed), features.filter(passed)],
+                                             ["quality", "features"])
 
     rated = sample.select("text", "quality").mapInArrow(
         counted, "quality int, features array<double>").toPandas()
@@ -169,7 +185,8 @@ def fit_forest(documents: DataFrame, labels: DataFrame) -> IsolationForest | Non
     rows, good = rows[order], good[order]
     # Every second good document fits the trees; the others calibrate the threshold.
     fitted = good & (np.cumsum(good) % 2 == 1)
-    return IsolationForest.fit(rows[fitted]).calibrated(rows, good & ~fitted if (good & ~fitted).any() else good)
+    others = good & ~fitted
+    return IsolationForest.fit(rows[fitted]).calibrated(rows[others if others.any() else good], rows[~good])
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -183,8 +200,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def judged(batches):
         for batch in slices(batches):
             counts = text_counts(batch["text"])
-            failed = (counts["n_words"] < LEAST_WORDS) | (
-                100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"])
+            failed = _fails_rules(counts)
             lengths = (forest.value.path_lengths(_features(counts)) if forest.value
                        else np.full(len(batch), np.inf))
             kept = ~failed & (lengths >= (forest.value.least if forest.value else 0))

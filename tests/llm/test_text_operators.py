@@ -351,11 +351,30 @@ def test_isolation_forest_holds_for_unrated_documents(rated, documents, nothing)
 
 def test_isolated_rows_have_short_paths():
     usual = np.random.default_rng(1).normal(size=(2000, 3))
-    forest = rules.IsolationForest.fit(usual[:1000]).calibrated(usual[1000:], np.ones(1000, bool))
+    forest = rules.IsolationForest.fit(usual[:1000]).calibrated(usual[1000:], usual[:0])
     assert (forest.path_lengths(np.full((5, 3), 9.0)) < forest.least).all()
     assert (forest.path_lengths(usual[1000:]) >= forest.least).mean() > 0.99
 
 
+@pytest.mark.parametrize("good", range(4))
+def test_few_good_ratings_are_enough_for_the_rules(spark, good):
+    texts = [(i, " ".join(made_up(i, 40 + 5 * i))) for i in range(6)] + [(6, "again and again " * 30), (7, None)]
+    labels = [(i, int(i >= 6 - good), 0) for i in range(2, 6)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = rules.judge(documents, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
+    assert {r.doc_id for r in found if r.base_failed} == {0, 1, 6, 7}
+    assert {r.doc_id for r in found if r.kept} >= {i for i, rating, _ in labels if rating}
+    assert not any(r.kept and r.base_failed for r in found)
+
+
+def test_contradicting_ratings_give_the_same_result_every_time(rated):
+    texts, labels = rated
+    twice = labels.unionAll(labels.withColumn("quality", F.lit(1))).unionAll(labels.withColumn("quality", F.lit(None)))
+    want = rules.judge(texts, labels)
+    for parts in (1, 7):
+        assert sorted(rules.judge(texts, twice.repartition(parts)).collect(), key=str) == sorted(want.collect(), key=str)
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return queries.piece_vocabulary()

@@ -4,7 +4,9 @@ A notice comes in many spellings that mean the same.  The canonical text has low
 with single spaces between them, no punctuation, no copyright lines, and one
 spelling for equivalent words and version numbers.  Its SHA-256 is looked up among the
 digests of known notices with a hash join: a text is a notice as a whole or
-not at all.  Documents are looked up whole, and so is each of their paragraphs and lines.
+not at all.  Documents are looked up whole, and so is each of their paragraphs and lines.  Longer notices
+may also stand inside other text, such as a source file or a manual: where the first words of one
+appear, as many words as it has are looked up.
 
 Full texts of long licences lie in ``notices``, each with its title in the first paragraph.
 """
@@ -13,6 +15,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -75,6 +79,20 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+# What source files under the GNU licences say, by licence name and version.
+GNU_HEADER = ("This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+              "{name} as published by the Free Software Foundation, either version {version} of the License, or (at "
+              "your option) any later version.")
+GNU_LICENCES = [("GPL-2.0-or-later", "General Public License", "2"), ("GPL-3.0-or-later", "General Public License", "3"),
+                ("LGPL-2.1-or-later", "Lesser General Public License", "2.1"),
+                ("LGPL-3.0-or-later", "Lesser General Public License", "3"),
+                ("AGPL-3.0-or-later", "Affero General Public License", "3")]
+MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+# Notices of so many words are found inside other text, by their first OPENING words.
+LONG_NOTICE = 20
+OPENING = 4
+
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "\t\r\f©“”‘’–—"
 # Not every line that begins with the word or with (c): wrapped lines and clauses of licences may do so too.
 _COPYRIGHT_LINE = r"^\W*(copyright\b.*(\(c\)|©|\d{4}|yyyy)|\(c\) (.*\d{4}|(\S+ +){0,4}\S+ *$)|©|all rights reserved\W*$)"
@@ -110,7 +128,9 @@ def known_notices() -> list[tuple[str, str]]:
     short = [(licence, phrase.format(name)) for licence, names in LICENCES.items()
              for name in [*names, licence] for phrase in PHRASES]
     tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in LICENCES]
-    headers = [("Apache-2.0", APACHE_HEADER), ("Apache-2.0", APACHE_HEADER.split("\n")[0])]
+    headers = [("Apache-2.0", APACHE_HEADER), ("Apache-2.0", APACHE_HEADER.split("\n")[0]), ("MPL-2.0", MOZILLA_HEADER)]
+    headers += [(licence, GNU_HEADER.format(subject=subject, name=name, version=version))
+                for licence, name, version in GNU_LICENCES for subject in ("program", "library", "file", "software")]
     return short + tags + full_texts() + headers
 
 
@@ -145,21 +165,57 @@ def _paragraphs(lines: Column) -> Column:
 
 
 def notice_digests(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """digest and licence of each notice; the first licence wins where two share a text."""
+    """canonical text, digest and licence of each notice; the first licence wins where two share a text."""
     ranked = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "rank int, licence string, text string")
-    return (ranked.withColumn("lines", canonical_lines(F.col("text")))
-            .groupBy(F.sha2(_whole(F.col("lines")), 256).alias("digest"))
+    return (ranked.withColumn("text", _whole(canonical_lines(F.col("text"))))
+            .groupBy("text", F.sha2("text", 256).alias("digest"))
             .agg(F.min(F.struct("rank", "licence"))["licence"].alias("licence")))
 
 
+def _long_notices(texts: list[str]) -> dict[str, list[int]]:
+    """How many words the long notices have, by opening; one that holds another long notice adds nothing."""
+    long = [f" {text} " for text in texts if text.count(" ") >= LONG_NOTICE - 1]
+    found: dict[str, set[int]] = {}
+    for text in long:
+        if not any(other in text for other in long if other != text):
+            words = text.split()
+            found.setdefault(" ".join(words[:OPENING]), set()).add(len(words))
+    return {opening: sorted(sizes) for opening, sizes in found.items()}
+
+
+def _words_of(lines: Column) -> Column:
+    """All words, each with its line."""
+    return F.flatten(F.transform(lines, lambda line, i: F.transform(
+        F.filter(F.split(line, " "), lambda word: word != ""),
+        lambda word: F.struct((i + 1).alias("line"), word.alias("word")))))
+
+
+def _inside(words: str, notices: dict[str, list[int]]) -> Column:
+    """(line, digest) of as many words as the long notices have, wherever an opening stands in ``words``."""
+    sizes = F.create_map(*(x for opening, n in notices.items() for x in (F.lit(opening), F.array(*map(F.lit, n)))))
+
+    def text(start: Column, size: Column) -> Column:
+        return F.array_join(F.transform(F.slice(words, start, size), lambda word: word["word"]), " ")
+
+    starts = F.filter(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))), lambda i: F.struct(
+        i.alias("at"), text(i, F.lit(OPENING)).alias("opening"))), lambda start: start["opening"].isin(list(notices)))
+    return F.flatten(F.transform(starts, lambda start: F.transform(
+        F.try_element_at(sizes, start["opening"]), lambda size: F.struct(
+            F.get(words, start["at"] - 1)["line"].alias("line"),
+            F.sha2(text(start["at"], size), 256).alias("digest")))))
+
+
 def find_licences(documents: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """Every notice in ``documents``: doc_id, line, licence and digest.
 
-    ``line`` counts from 1, and is the first of a paragraph; 0 stands for a document that is a
+    ``line`` counts from 1, and is the one where the notice begins; 0 stands for a document that is a
     notice as a whole.  Null and empty texts have none; repeated rows repeat their notices.
     ``notices`` is a short list, so its digests are always broadcast.
     """
-    known = notice_digests(documents.sparkSession, notices or known_notices())
+    spark = documents.sparkSession
+    known = spark.createDataFrame(notice_digests(spark, notices or known_notices()).collect(),
+                                  "text string, digest string, licence string")
+    long = _long_notices([row.text for row in known.select("text").collect()])
     lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     texts = lines.select("doc_id", _whole(F.col("lines")).alias("whole"), "lines",
                          _paragraphs(F.col("lines")).alias("paragraphs"))
@@ -168,5 +224,12 @@ def find_licences(documents: DataFrame, notices: list[tuple[str, str]] | None =
     whole = F.array(F.struct(F.lit(0).alias("line"), F.col("whole").alias("text")))
     digests = F.transform(F.concat(whole, parts), lambda part: F.struct(
         part["line"].alias("line"), F.sha2(part["text"], 256).alias("digest")))
-    return (texts.where("whole != ''").select("doc_id", F.inline(digests))
+    found = texts.select("doc_id", "whole", "lines", digests.alias("_digests"))
+    if long:
+        opened = reduce(or_, (F.col("whole").contains(opening) for opening in long))
+        found = (found.withColumn("_words", F.when(opened, _words_of(F.col("lines"))))
+                 .withColumn("_digests", F.when(F.col("_words").isNull(), F.col("_digests"))
+                             .otherwise(F.array_distinct(F.concat("_digests", _inside("_words", long))))))
+    # An inner one would first compute all digests to see whether there are any.
+    return (found.select("doc_id", F.inline_outer("_digests"))
             .join(F.broadcast(known), "digest").select("doc_id", "line", "licence", "digest"))

@@ -35,8 +35,9 @@ def _chunks(texts: DataFrame) -> DataFrame:
     """Every chunk of two or more lines, with the lines' hashes up to the ends of its neighbours."""
     hashed = (texts.where("text is not null").withColumn("_lines", F.split("text", "\n")).where("size(_lines) > 1")
               .withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line))))
-    cut = hashed.withColumn("_borders", F.explode(F.array(*(_borders(way) for way in range(WAYS)))))
-    placed = cut.select("doc_id", "tag", "_lines", "_hashes", "_borders", F.posexplode("_borders").alias("_n", "start"))
+    # No array is empty.  Inner ones would compute each twice, to see whether it is.
+    cut = hashed.withColumn("_borders", F.explode_outer(F.array(*(_borders(way) for way in range(WAYS)))))
+    placed = cut.select("doc_id", "tag", "_lines", "_hashes", "_borders", F.posexplode_outer("_borders").alias("_n", "start"))
 
     def border(n: int) -> Column:  # n chunks further, or the text's start or end
         return F.get("_borders", F.least(F.greatest(F.col("_n") + n, F.lit(0)), F.size("_borders") - 1))

@@ -265,6 +265,25 @@ def test_complete_licence_files(spark):
     assert [(r.line, r.licence) for r in found if r.doc_id == -1] == [(4, "Apache-2.0")]
 
 
+def test_licences_inside_other_text(spark, nothing):
+    def comment(text, mark):
+        return "\n".join(f"{mark} {line}".rstrip() for p in text.split("\n\n") for line in [*textwrap.wrap(p, 60), ""])
+
+    gnu = licences.GNU_HEADER.format(subject="program", name="General Public License", version="3")
+    texts = [("MIT", 4, f"import x\n# Copyright (c) 2020 Somebody\n#\n{comment(licences.FULL_TEXTS['MIT'], '#')}\nx.run()"),
+             ("BSD-3-Clause", 2, f"/*\n{comment(licences.FULL_TEXTS['BSD-3-Clause'], ' *')} */\nint x;"),
+             ("GPL-3.0-or-later", 3, f"// A tool.\n\n{comment(gnu, '//')}\n// This program is distributed in the hope"),
+             ("MPL-2.0", 1, f"{comment(licences.MOZILLA_HEADER, '//')}\nlet x = 1"),
+             ("MIT", 5, f"# Manual\nUse it.\n\n## Licence\n{licences.FULL_TEXTS['MIT']}\n## More\nThat is all.")]
+    rows = [(i, text, "t", 0, "w") for i, (*_, text) in enumerate(texts)]
+    changed = texts[0][2].replace("free of charge", "for a charge")
+    rows += [(10, changed, None, None, None), (None, texts[3][2], "t", 0, "w"), rows[1]]
+    found = licences.find_licences(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = [(i, licence, line) for i, (licence, line, _) in enumerate(texts)] + [(None, "MPL-2.0", 1), (1, "BSD-3-Clause", 2)]
+    assert sorted(((r.doc_id, r.licence, r.line) for r in found), key=str) == sorted(want, key=str)
+    assert licences.find_licences(nothing).count() == 0
+
+
 def test_archives_round_trip(spark, nothing):
     shared = "<p>é</p>" * 300
     pages = [(1, "http://a", shared), (2, None, shared), (9, "http://b\n", shared), (3, "u", "small"), (4, "v", "small"),

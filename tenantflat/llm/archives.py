@@ -148,7 +148,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
              .select("page_id", F.sha1(F.encode(payload, "UTF-8")).alias("digest")))
     shared = (large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("_least"))
               .where("refers_to != _least").drop("_least"))
-    revisits = large.join(shared, "digest").where("page_id != refers_to").distinct()
+    # Dealt out anew, so that a payload with very many pages can be split among tasks.
+    revisits = large.join(shared.hint("rebalance"), "digest").where("page_id != refers_to").distinct()
 
     # What to refer to travels as rows of its own, just before the page, so pages are shuffled once.
     notes = revisits.select("page_id", F.lit(0).alias("kind"), F.col("digest").alias("url"),
@@ -156,7 +157,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     rows = notes.unionByName(pages.select("page_id", F.lit(1).alias("kind"), "url", "html",
                                           F.lit(None).cast("long").alias("refers_to")))
     rows = (ranged(rows).join(F.broadcast(of_range), "range").drop("range")
-            .repartition(max(1, len({s for _, s in shards})), "shard")
+            .repartitionById(max((s for _, s in shards), default=0) + 1, F.col("shard"))
             .sortWithinPartitions("shard", "page_id", "kind", "url", "html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,10 +216,10 @@ def _read(fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """All records of the archives that the manifest in ``folder`` lists.
 
-    Archives are read as streams, one record at a time.  A response whose payload doesn't match its
+    A task reads the archives of one shard as streams, one record at a time.  A response whose payload doesn't match its
     digest fails the read.
     """
-    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("archive")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("archive", "shard")
     kinds = {"long": pa.int64(), "string": pa.string()}
     schema = pa.schema([(n, kinds[k]) for n, k in (x.split() for x in RECORDS.split(", "))])
 
@@ -236,4 +237,5 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.repartition(max(1, manifest.count()), "archive").mapInArrow(read, RECORDS)
+    last = manifest.agg(F.max("shard")).first()[0] or 0
+    return manifest.repartitionById(last + 1, F.col("shard")).mapInArrow(read, RECORDS)

@@ -104,7 +104,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor: int = ANC
     anchors = (paths.groupBy("anchor")
                .agg(F.sum("times").alias("_n"), (F.min("path") != F.max("path")).alias("branches"))
                .where("_n > 1").drop("_n"))
-    shared = stored(paths.join(anchors, "anchor"))
+    # Aggregates are dealt out anew, so that a join can split an anchor or edge with very many rows.
+    shared = stored(paths.join(anchors.hint("rebalance"), "anchor"))
     compact = shared.where("branches").groupBy("anchor", "path").agg(
         F.sum("times").alias("copies"), F.min("id").alias("home"))
     shared = shared.join(compact, ["anchor", "path"], "left")
@@ -118,7 +119,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, anchor: int = ANC
     edges = stored(possible_members(documents, lists, KEY).join(lists, KEY).mapInArrow(_edges(window), EDGES))
     repeated = (edges.groupBy("edge", "check").agg((F.min("path") != F.max("path")).alias("_many"))
                 .where("_many").drop("_many"))
-    single = edges.join(repeated, ["edge", "check"]).select(*KEY, "start", F.lit(1).alias("edges"))
+    single = edges.join(repeated.hint("rebalance"), ["edge", "check"]).select(*KEY, "start", F.lit(1).alias("edges"))
     return whole.unionByName(single)
 
 

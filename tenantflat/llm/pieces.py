@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, functions as F
 from tenantflat.llm.words import U64, mix, slices
 
 BEST = 3
+# A lattice takes many times the memory of its text.
+SLICE_BYTES = 1 << 19
 SPACE = "▁"  # how vocabularies write a space
 _UNITS = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
 _UNKNOWN_PENALTY = 10.0
@@ -209,7 +211,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, best: int = BEST) -> Da
 
     def encoded(batches):
         known: dict[str, list[Path]] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             found = [_UNITS.findall(f" {x}") if x else [] for x in batch["text"].to_pylist()]
             counts = np.array([len(x) for x in found])
             flat = np.array([u for units in found for u in units], dtype=object)

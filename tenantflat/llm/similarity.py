@@ -271,7 +271,8 @@ def _cut(cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / TILE)
     part = F.pmod(F.xxhash64("node"), parts)
-    return (banded.join(counts, ["cell", "band"])
+    # Dealt out anew, so that the join can split a cell with very many nodes.
+    return (banded.join(counts.hint("rebalance"), ["cell", "band"])
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
             .select(F.xxhash64("cell", "band", F.least(part, "other"), F.greatest(part, "other"))
                     .alias("tile"), "node", "role"))

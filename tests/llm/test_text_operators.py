@@ -284,6 +284,15 @@ def test_licences_inside_other_text(spark, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
+def test_every_shard_has_a_task_of_its_own(spark):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"),
+                                    F.repeat(F.col("id").cast("string"), 300).alias("html"))
+    manifest = archives.write_archives(pages, queries.new_run_dir(spark, "archives-test"), shard_bytes=9000)
+    shards = manifest.groupBy(F.input_file_name()).agg(F.collect_set("shard")).collect()
+    assert len(shards) == manifest.select("shard").distinct().count() > 25
+    assert all(len(row[1]) == 1 for row in shards)
+
+
 def test_archives_round_trip(spark, nothing):
     shared = "<p>é</p>" * 300
     pages = [(1, "http://a", shared), (2, None, shared), (9, "http://b\n", shared), (3, "u", "small"), (4, "v", "small"),

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tenantflat.sources.tables import AGREEMENTS, INTERVENTIONS, as_source
+from tenantflat.session import apply_job_conf
+from tenantflat.sources.tables import AGREEMENTS, INTERVENTIONS, SNAPSHOTS, as_source
 
 HOLDOUT_BUCKETS = 5
 
@@ -97,3 +99,55 @@ def signing_delay_model(spark: SparkSession, source_root: str) -> DataFrame:
     return model.transform(unsigned).select(
         "schema_name", "intervention_id",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
+
+
+# --- partner rating ---------------------------------------------------------
+
+RATING_CATEGORIES = ["partner_type", "cso_type"]
+RATING_NUMERIC = ["total_ct_cp", "total_ct_cy"]
+
+
+def rating_features(snapshots: DataFrame) -> DataFrame:
+    """Snapshots of partners with what a rating is learned from; missing values are values of their own."""
+    texts = [F.coalesce(c, F.lit("?")).alias(f"{c}_known") for c in RATING_CATEGORIES]
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(-1e12)).alias(f"{c}_known") for c in RATING_NUMERIC]
+    return snapshots.select("schema_name", "partner_id", "snapshot_date", "rating", *texts, *numbers)
+
+
+def rating_pipeline() -> Pipeline:
+    indexers = [StringIndexer(inputCol=f"{c}_known", outputCol=f"{c}_ix", handleInvalid="keep")
+                for c in RATING_CATEGORIES]
+    features = VectorAssembler(inputCols=[f"{c}_ix" for c in RATING_CATEGORIES] + [f"{c}_known" for c in RATING_NUMERIC],
+                               outputCol="features")
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, maxBins=64,
+                                    minInstancesPerNode=3, seed=7)
+    return Pipeline(stages=[*indexers, features, forest])
+
+
+def partner_rating_classifier(spark: SparkSession, source_root: str) -> DataFrame:
+    """Predicted risk rating of partners that lack one, and of a held-out fifth to judge the model by.
+
+    The model learns from type, CSO type and cash transfers in the latest rated snapshot of each partner that
+    isn't held out.  No snapshot of a held-out partner is learned from.
+    """
+    apply_job_conf(spark)
+    rows = rating_features(as_source(spark, source_root).table(SNAPSHOTS))
+    held = F.pmod("partner_id", F.lit(HOLDOUT_BUCKETS)) == 0
+    whole = F.struct(*rows.columns)
+
+    def latest(frame: DataFrame) -> DataFrame:
+        return (frame.groupBy("schema_name", "partner_id").agg(F.max_by(whole, "snapshot_date").alias("_latest"))
+                .select("_latest.*"))
+
+    wanted = latest(rows).where(held | F.col("rating").isNull())
+    known = latest(rows.where(~held & F.col("rating").isNotNull()))
+    ratings = sorted(r.rating for r in known.select("rating").distinct().collect())  # a scale of a few grades
+    if ratings:
+        grade = F.array_position(F.array(*map(F.lit, ratings)), F.col("rating")) - 1
+        model = rating_pipeline().fit(known.withColumn("label", grade.cast("double")))
+        predicted = F.get(F.array(*map(F.lit, ratings)), F.col("prediction").cast("int"))
+        wanted = model.transform(wanted)
+    else:
+        predicted = F.lit(None).cast("string")
+    return wanted.select("schema_name", "partner_id", "rating", predicted.alias("predicted_rating"),
+                         F.col("rating").isNull().alias("lacks_rating"))

@@ -1,6 +1,7 @@
 """Models judged on held-out rows; the rating history against a plain walk over all days."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,18 @@ def test_rating_history_covers_all_days(spark, sf01):
     got = merges.partner_rating_history(spark, sf01).collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     assert len({r[:2] for r in want if not r[-1]}) > 10
+
+
+def test_ratings_of_held_out_partners_are_predicted(spark, sf01):
+    latest = {}
+    for r in spark.read.parquet(f"{sf01}/partner_snapshots.parquet").collect():
+        key = r.schema_name, r.partner_id
+        if key not in latest or r.snapshot_date > latest[key].snapshot_date:
+            latest[key] = r
+    found = {(r.schema_name, r.partner_id): r for r in learning.partner_rating_classifier(spark, sf01).collect()}
+    assert set(found) == {k for k, r in latest.items() if r.partner_id % 5 == 0 or r.rating is None}
+    assert all(r.rating == latest[k].rating and r.lacks_rating == (r.rating is None) and r.predicted_rating
+               for k, r in found.items())
+    judged = [r for r in found.values() if r.partner_id % 5 == 0 and r.rating]
+    commonest = Counter(r.rating for r in judged).most_common(1)[0][1]
+    assert sum(r.rating == r.predicted_rating for r in judged) > commonest + 0.25 * len(judged)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tenantflat.plans import reports
+from tenantflat.plans import reports, timelines
 from tenantflat.plans.sql import reference_sql
 from compare import assert_same_rows
 
@@ -20,3 +20,8 @@ REPORTS = [
 def test_report_matches_reference(spark, sf01, name):
     df = getattr(reports, name)(spark, sf01)
     assert_same_rows(df, reference_sql(name), sf01)
+
+
+@pytest.mark.parametrize("name", ["agreement_in_force_at_submission", "focal_point_peak_load"])
+def test_timeline_matches_reference(spark, sf01, name):
+    assert_same_rows(getattr(timelines, name)(spark, sf01), reference_sql(name), sf01)

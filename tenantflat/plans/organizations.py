@@ -51,10 +51,10 @@ def organization_register(spark: SparkSession, source_root: str, mapping_path: s
 
 @F.pandas_udf(T.StringType())
 def plain_name(names: pd.Series) -> pd.Series:
-    """Names without accents, in lower case and with single spaces."""
+    """Names without accents, in lower case and with single spaces; null if nothing is left."""
     def plain(name):
         letters = (c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c)[0] != "M")
-        return " ".join("".join(letters).lower().split())
+        return " ".join("".join(letters).lower().split()) or None
     return names.map(plain, na_action="ignore")
 
 
@@ -90,7 +90,7 @@ def vendor_number_suggestions(spark: SparkSession, source_root: str) -> DataFram
     """
     partners = (as_source(spark, source_root).table(PARTNERS)
                 .select("schema_name", F.col("id").alias("partner_id"), "name", "vendor_number",
-                        plain_name("name").alias("key")).where("key <> ''"))
+                        plain_name("name").alias("key")))
     has_number = F.coalesce(F.col("vendor_number").rlike(r"(?U)\S"), F.lit(False))
     missing = partners.where(~has_number)
     known = partners.where(has_number).groupBy("key").agg(F.collect_set("vendor_number").alias("numbers"))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tenantflat.plans.clusters import cross_tenant_partner_clusters
-from tenantflat.session import new_run_dir
+from tenantflat.session import ensure_checkpoint_dir, new_run_dir
 from tenantflat.sources.tables import AGREEMENTS, INTERVENTIONS, PARTNERS, as_source
 
 
@@ -88,9 +88,11 @@ def vendor_number_suggestions(spark: SparkSession, source_root: str) -> DataFram
     So only names that share a piece, at about the same place, are compared.  Each distinct name
     is compared once, however many partners bear it.
     """
+    ensure_checkpoint_dir(spark)
+    # Three parts of the plan read the names; written once, they are worked out in Python once.
     partners = (as_source(spark, source_root).table(PARTNERS)
                 .select("schema_name", F.col("id").alias("partner_id"), "name", "vendor_number",
-                        plain_name("name").alias("key")))
+                        plain_name("name").alias("key")).checkpoint())
     has_number = F.coalesce(F.col("vendor_number").rlike(r"(?U)\S"), F.lit(False))
     missing = partners.where(~has_number)
     known = partners.where(has_number).groupBy("key").agg(F.collect_set("vendor_number").alias("numbers"))

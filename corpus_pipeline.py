@@ -4,7 +4,7 @@ Five stages, each over all documents that the one before kept:
 
 1. quality classifier: abusive and poor documents go;
 2. line dedup: blocks of lines that occurred before are cut, and documents
-   that have no text left go;
+   that have no word left go;
 3. near duplicates: of each group of similar documents, the one with the smallest doc_id stays;
 4. decontamination: documents that hold a benchmark passage go;
 5. pieces: texts become piece ids.
@@ -31,7 +31,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that were in others before; n_chars follows the text."""
-    left = lines.remove_repeated_lines(docs).where(F.trim("text") != "")
+    left = lines.remove_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -49,7 +49,8 @@ class Vocabulary:
 
     Merge vocabularies (BPE) have ranks for scores.  By Zipf's law, a piece of rank r has
     a probability in proportion to 1 / r.  The most probable pieces are mostly not those that
-    merging by rank gives, so the ids decode to the text but differ from the merge tokenizer's.  A character that no piece has is written as its
+    merging by rank gives, so the ids decode to the text but differ from the merge
+    tokenizer's.  A character that no piece has is written as its
     UTF-8 bytes, at a penalty.
     """
 

@@ -109,7 +109,7 @@ def graded(labels: DataFrame) -> DataFrame:
 
 
 def fit_grades(documents: DataFrame, grades: DataFrame) -> GradeModel | None:
-    """Fit on a bounded sample of ``grades`` (doc_id, grade); None if there are no grades."""
+    """Fit on a bounded sample of ``grades`` (doc_id, grade); None if no document has the top grade."""
     def hashed(batches):
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
@@ -119,11 +119,15 @@ def fit_grades(documents: DataFrame, grades: DataFrame) -> GradeModel | None:
     rated = (labelled_texts(documents, grades).select("doc_id", "text", "grade")
              .mapInArrow(hashed, "doc_id long, grade int, features array<int>").toPandas()
              .sort_values("doc_id"))
-    return GradeModel.fit(rated["features"].tolist(), rated["grade"].to_numpy()) if len(rated) else None
+    found = rated["grade"].to_numpy()
+    return GradeModel.fit(rated["features"].tolist(), found) if (found == GRADES - 1).any() else None
 
 
 def _grade(documents: DataFrame, grades: DataFrame):
-    """A function from texts to P(grade >= k); without grades, every text has the top one."""
+    """A function from texts to P(grade >= k).
+
+    Where no rated document is good, nothing tells good texts from others, and every text has the top grade.
+    """
     model = documents.sparkSession.sparkContext.broadcast(fit_grades(documents, grades))
 
     def above(texts: pa.Array) -> np.ndarray:
@@ -135,7 +139,8 @@ def grade_documents(documents: DataFrame, grades: DataFrame, least: float = 0.5)
     """Per row of ``documents``: doc_id, expected_grade, top_probability and kept.
 
     A document is kept if it has the top grade with a probability of ``least``
-    or more.  Null and empty texts are graded as texts without words.
+    or more.  Null and empty texts are graded as texts without words.  If no rated document has
+    the top grade, all are kept.
     """
     above = _grade(documents, grades)
 

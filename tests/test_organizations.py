@@ -109,3 +109,26 @@ def test_edits_at_every_place_of_short_and_long_names(spark):
     partners = spark.createDataFrame(rows, "schema_name string, id long, name string, vendor_number string")
     want = suggestions(partners.collect())
     assert len(want) > 300 and found_in(vendor_number_suggestions(spark, FrameSource({PARTNERS: partners}))) == want
+
+
+def broadcast_steps(plan):
+    """The lines of a plan that lie below a broadcast."""
+    depth, found = None, []
+    for line in plan.splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at > depth:
+            found.append(line)
+        else:
+            depth = at if "BroadcastExchange" in line else None
+    return found
+
+
+def test_places_of_names_are_not_broadcast(spark):
+    # Made-up names that differ in their number only.
+    rows = [("a", i, f"Relief Initiative of Northern Villages {i * 37:06d}", "N" if i % 2 else None) for i in range(600)]
+    partners = spark.createDataFrame(rows, "schema_name string, id long, name string, vendor_number string")
+    found = vendor_number_suggestions(spark, FrameSource({PARTNERS: partners}))
+    assert found.count() == 300 and found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Generate inline" in plan
+    assert not [line for line in broadcast_steps(plan) if "Generate inline" in line]

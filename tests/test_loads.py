@@ -28,3 +28,17 @@ def test_intervention_fanout_with_every_document_split(spark, sf01):
     run_load(spark, sf01, warehouse, "intervention", rows_per_task=4)
     assert_same_rows(warehouse.read(INTERVENTION), reference_sql("intervention_load"), sf01,
                      json_cols=("metadata",))
+
+
+def test_lookups_do_not_shuffle_whole_documents(spark, sf01):
+    from tenantflat.sources.tables import ParquetSource
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "-1")
+    try:
+        rows = loads.intervention_rows(ParquetSource(spark, sf01), ["northvale"])
+        plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(key, before)
+    shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(" in line and "population_focus" in
+                next((below for below in plan[i + 1:] if "Project [" in below), "")]
+    assert len(shuffles) == 1

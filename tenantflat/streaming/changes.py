@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tenantflat.operators.contracts import AGREEMENT, INTERVENTION, Contract
 from tenantflat.plans.loads import agreement_rows, intervention_rows
-from tenantflat.session import apply_job_conf, new_run_dir
+from tenantflat.session import apply_job_conf, new_run_dir, written
 from tenantflat.sinks.warehouse import Warehouse
 from tenantflat.sources.catalog import restrict_to_tenants, tenant_list
-from tenantflat.session import ensure_checkpoint_dir
 from tenantflat.sources.tables import AGREEMENTS, CATALOG, INTERVENTIONS, NarrowedSource, ParquetSource
 from tenantflat.streaming.runner import run_available
 from tenantflat.streaming.sources import stream_table
@@ -38,7 +37,7 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
                    contract: Contract, driving_table: str, build, tenants: list[str],
                    batch: DataFrame, batch_id: int, staging_root: str) -> None:
     entity = contract.entity_id
-    latest = newest_versions(batch).checkpoint()
+    latest = written(newest_versions(batch), f"{staging_root}/batch_{batch_id}/latest")
     # Only partitions that may hold an entity of the batch are read back.
     stored = (warehouse.read_near(contract, latest.select("schema_name", F.col("id").alias(entity)))
               .select("schema_name", F.col(entity).alias("id"), F.col("modified").alias("_stored"))
@@ -50,7 +49,7 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
                          > F.coalesce(F.col("_stored"), _oldest())))
                .drop("_stored", "_known"))
     # Materialize the winners once: they feed the rows and the replaced keys.
-    winners = winners.checkpoint()
+    winners = written(winners, f"{staging_root}/batch_{batch_id}/winners")
     rows = build(NarrowedSource(source, driving_table, winners), tenants)
     replaced = winners.select("schema_name", F.col("id").alias(entity))
     warehouse.replace_entities(rows, contract, replaced, f"{staging_root}/batch_{batch_id}")
@@ -60,7 +59,6 @@ def _change_stream(spark: SparkSession, source_root: str, contract: Contract,
                    driving_table: str, build, run_root: str | None,
                    warehouse_root: str | None, max_files_per_trigger: int | None) -> DataFrame:
     apply_job_conf(spark)
-    ensure_checkpoint_dir(spark)
     run = run_root or new_run_dir(spark, f"{contract.name}-stream")
     warehouse = Warehouse(spark, warehouse_root or f"{run}/warehouse")
     source = ParquetSource(spark, source_root)

@@ -300,3 +300,16 @@ def test_table_keeps_its_id_ranges_when_opened_again(spark):
     merges.upsert_partners(spark, source(spark, rows), again)
     assert sorted((r.partner_organization_id, r.name) for r in again.read(PARTNER_ORGANIZATION).collect()) == sorted(
         (r[1], r[3]) for r in rows)
+
+
+def test_rows_of_new_partitions_are_not_staged(spark, tmp_path):
+    warehouse, staging = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "staging"
+
+    def replace(*rows):
+        frame = spark.createDataFrame(list(rows), PARTNER_ORGANIZATION.schema)
+        warehouse.replace_entities(frame, PARTNER_ORGANIZATION, frame, str(staging))
+        return sorted((r.schema_name, r.name) for r in warehouse.read(PARTNER_ORGANIZATION).collect())
+
+    assert replace(partner("a", 1, "P1"), partner("a", 2, "P2")) == [("a", "P1"), ("a", "P2")]
+    assert not staging.exists()
+    assert replace(partner("a", 1, "P3"), partner("b", 1, "Q1")) == [("a", "P2"), ("a", "P3"), ("b", "Q1")]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tenantflat.plans.network import focal_point_centrality
+from tenantflat.session import checkpoint_partitioned, ensure_checkpoint_dir
 from tenantflat.sources.tables import AGENCY_LINKS, FrameSource
 
 
@@ -37,3 +38,11 @@ def test_hub_chain_and_lone_user(spark):
     links = spark.createDataFrame(rows, "schema_name string, intervention_id long, user_id long")
     check(focal_point_centrality(spark, FrameSource({AGENCY_LINKS: links})), {((s, d), u) for s, d, u in rows})
     assert focal_point_centrality(spark, FrameSource({AGENCY_LINKS: links.limit(0)})).collect() == []
+
+
+def test_partitioned_checkpoints_are_not_shuffled_again(spark):
+    ensure_checkpoint_dir(spark)
+    kept = checkpoint_partitioned(spark.range(100), "id")
+    plan = kept.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -52,7 +52,8 @@ def _apply_changes(spark: SparkSession, source: ParquetSource, warehouse: Wareho
     winners = written(winners, f"{staging_root}/batch_{batch_id}/winners")
     rows = build(NarrowedSource(source, driving_table, winners), tenants)
     replaced = winners.select("schema_name", F.col("id").alias(entity))
-    warehouse.replace_entities(rows, contract, replaced, f"{staging_root}/batch_{batch_id}")
+    warehouse.replace_entities(rows, contract, replaced, f"{staging_root}/batch_{batch_id}",
+                               entities=replaced)
 
 
 def _change_stream(spark: SparkSession, source_root: str, contract: Contract,

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tenantflat.operators.contracts import AGREEMENT, INTERVENTION, PARTNER_ORGANIZATION
-from tenantflat.operators.multisets import compare_rows
+from tenantflat.operators.multisets import compare_rows, row_digest
 from tenantflat.plans import upkeep
 from tenantflat.plans.loads import LOADS, intervention_rows, run_load
 from tenantflat.sinks.warehouse import Warehouse
@@ -31,6 +31,11 @@ def test_rows_are_compared_as_multisets(spark):
         t: tuple(sum(n for row, n in side.items() if row[0] == t) for side in (m, k, m - k, k - m)) for t in "abcd"}
 
 
+def test_rows_are_told_apart_by_sixteen_bytes(spark):
+    digest = spark.range(1).select(row_digest(["id"]).alias("d")).first().d
+    assert isinstance(digest, (bytes, bytearray)) and len(digest) == 16
+
+
 def test_reconciliation_finds_lost_and_surplus_rows(spark, sf001):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     for name in LOADS:

@@ -27,9 +27,24 @@ def keyed_code(secret: str, person: Column) -> Column:
     return F.sha2(F.concat(outer, first), 256)
 
 
-def _only_code(people: DataFrame, attributes: tuple[str, ...], code: Column) -> DataFrame:
-    """``people`` with their code as email, and no other attribute."""
-    return people.withColumns({**{name: F.lit(None).cast("string") for name in attributes}, "email": code})
+def _only_key(people: DataFrame, attributes: tuple[str, ...], key: Column) -> DataFrame:
+    """``people`` with a key that tells them apart as email, and no other attribute."""
+    return people.withColumns({**{name: F.lit(None).cast("string") for name in attributes}, "email": key})
+
+
+def coded_interventions(source, secret: str) -> DataFrame:
+    """The flat intervention table with a code for each person.
+
+    Codes are long and don't compress, so they are worked out after all joins: those shuffle short keys.
+    """
+    frames = {name: source.table(name) for name in (INTERVENTIONS, AGENCY_LINKS, PARTNER_LINKS)}
+    frames[USERS] = _only_key(source.table(USERS), USER_ATTRS, F.concat_ws(":", F.lit("user"), "id"))
+    frames[STAFF] = _only_key(source.table(STAFF), STAFF_ATTRS, F.concat_ws(":", F.lit("staff"), "id", "schema_name"))
+    rows = conform(intervention_rows(FrameSource(frames), tenant_list(source.table(CATALOG), INTERVENTIONS)),
+                   INTERVENTION, prechecked_json=frozenset({"metadata"}))
+    own = [name for name in INTERVENTION_OWN_COLUMNS if name not in SIGNATORY_IDS]
+    return rows.select("schema_name", "intervention_id", *own,
+                       *[keyed_code(secret, F.col(f"{role}_email")).alias(role) for role in ROLES])
 
 
 def shareable_warehouse_copy(spark: SparkSession, source_root: str, secret: str | None = None,
@@ -40,22 +55,13 @@ def shareable_warehouse_copy(spark: SparkSession, source_root: str, secret: str
     in all tenants, partner staff only within theirs.  The same ``secret`` (up to 64 bytes) gives the same codes
     in every copy.  Without one, a random secret is used and forgotten, so the codes fit no other copy.
 
-    The rows are built like the warehouse's own, from people who have nothing but their code, so personal data never
-    gets near the copy.  It is written to ``copy_path``.  The secret isn't in it, but Spark
+    The rows are built like the warehouse's own, from people who have nothing but their id, which then gives way to the
+    code, so names and addresses never get near the copy.  It is written to ``copy_path``.  The secret isn't in it, but Spark
     writes plans, and so the key, into its event log: keep that log as safe as the secret.
     """
     apply_job_conf(spark)
     secret = secret or secrets.token_hex(32)
     source = as_source(spark, source_root)
-    frames = {name: source.table(name) for name in (INTERVENTIONS, AGENCY_LINKS, PARTNER_LINKS)}
-    frames[USERS] = _only_code(source.table(USERS), USER_ATTRS,
-                               keyed_code(secret, F.concat_ws(":", F.lit("user"), "id")))
-    frames[STAFF] = _only_code(source.table(STAFF), STAFF_ATTRS,
-                               keyed_code(secret, F.concat_ws(":", F.lit("staff"), "id", "schema_name")))
-    rows = conform(intervention_rows(FrameSource(frames), tenant_list(source.table(CATALOG), INTERVENTIONS)),
-                   INTERVENTION, prechecked_json=frozenset({"metadata"}))
-    own = [name for name in INTERVENTION_OWN_COLUMNS if name not in SIGNATORY_IDS]
     path = copy_path or new_run_dir(spark, "shareable-interventions")
-    rows.select("schema_name", "intervention_id", *own,
-                *[F.col(f"{role}_email").alias(role) for role in ROLES]).write.parquet(path)
+    coded_interventions(source, secret).write.parquet(path)
     return spark.read.parquet(path)

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tenantflat.plans.loads import INTERVENTION_OWN_COLUMNS, intervention_load
-from tenantflat.plans.sharing import ROLES, SIGNATORY_IDS, keyed_code, shareable_warehouse_copy
+from tenantflat.plans.sharing import ROLES, SIGNATORY_IDS, coded_interventions, keyed_code, shareable_warehouse_copy
+from tenantflat.sources.tables import ParquetSource
 
 SECRET = "made up for this test"
 
@@ -54,3 +55,10 @@ def test_without_a_secret_codes_fit_no_other_copy(spark, sf001):
     first, second = ({r[0] for r in shareable_warehouse_copy(spark, sf001).select("agency_signatory").dropna().collect()}
                      for _ in range(2))
     assert first and len(first) == len(second) and not first & second
+
+
+def test_codes_are_not_shuffled(spark, sf001):
+    plan = coded_interventions(ParquetSource(spark, sf001), "s")._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    joins = [i for i, line in enumerate(lines) if "Join" in line]
+    assert "sha2" in plan and not any("sha2" in line for line in lines[joins[0]:])
